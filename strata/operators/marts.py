@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.numeric import percent_share
+
 from strata.operators.analytics import (
     mean_of,
     row_count,
@@ -20,8 +22,6 @@ from strata.operators.analytics import (
     low_data_flag,
     sample_deviation,
     stable_flag,
-    with_dense_rank,
-    with_share,
 )
 
 
@@ -53,6 +53,10 @@ def overview(
     rows, dense rank by count and dominance flag, from a single grouped aggregation.
     ``weight`` lets a pre-aggregated histogram stand in for the rows.
 
+    A mart has one row per category, so the total and the dense rank are windows over
+    the aggregated profile (one small partition): the input is scanned once and no
+    subquery or join re-derives the profile.
+
     Columns: by..., count_name, means..., low_data_flag, [stable_result_flag],
     coverage_percentage, rank, dominant_category_flag.
     """
@@ -66,8 +70,11 @@ def overview(
     profile = source.groupBy(*by).agg(*aggs).withColumn("low_data_flag", low_data_flag(count_name, low_data_minimum))
     if stability_measure is not None:
         profile = profile.withColumn("stable_result_flag", stable_flag("_deviation", stable_below))
-    shared = with_share(profile, count_name, "coverage_percentage", share_scale)
-    ranked = with_dense_rank(shared, count_name, "rank")
+    categories = Window.partitionBy()
+    shared = profile.withColumn(
+        "coverage_percentage", percent_share(F.col(count_name), F.sum(count_name).over(categories), share_scale)
+    )
+    ranked = shared.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc(count_name))))
     marked = flag_dominant(ranked, "coverage_percentage", dominant_minimum)
     columns = [*by, count_name, *means, "low_data_flag"]
     if stability_measure is not None:

@@ -49,6 +49,18 @@ def prepared_values() -> dict[str, Column]:
     }
 
 
+def source_prefilter(bronze: DataFrame) -> DataFrame:
+    """Conditions on the raw columns that every rule-passing row meets.
+
+    Each is implied by a row rule (a positive id, a title, a non-negative rate, a
+    positive length), so filtering on them first changes nothing, but plain column
+    comparisons reach the Parquet scan as pushed filters and skip row groups there.
+    """
+    return bronze.where(
+        (F.col("film_id") > 0) & F.col("title").isNotNull() & (F.col("rental_rate") >= 0) & (F.col("length") > 0)
+    )
+
+
 def prepare(bronze: DataFrame) -> DataFrame:
     """Cast id, year and length to int and the rate to double; trim the title of
     U+0020 spaces; upper-case the rating without trimming it."""
@@ -91,7 +103,7 @@ def build_silver(
     source_table: str = "film",
 ) -> DataFrame:
     """The silver film table from the bronze snapshot (lazy; gate before publishing)."""
-    return finish_silver(survivors(valid_rows(prepare(bronze))), at, environment, source_table)
+    return finish_silver(survivors(valid_rows(prepare(source_prefilter(bronze)))), at, environment, source_table)
 
 
 def trusted_films(silver: DataFrame) -> DataFrame:
@@ -118,7 +130,7 @@ def gate_report(silver: DataFrame) -> DataFrame:
 
 def deduplicated(bronze: DataFrame) -> DataFrame:
     """Prepared, rule-passing survivors, one per film id, rating not yet conformed."""
-    return survivors(valid_rows(prepare(bronze))).select(
+    return survivors(valid_rows(prepare(source_prefilter(bronze)))).select(
         "film_id", "title", "release_year", "rating", "rental_rate", "length"
     )
 
@@ -188,7 +200,7 @@ def reconciliation(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 def duplicate_ids(bronze: DataFrame) -> DataFrame:
     """Film ids with two or more rule-passing rows: copies and distinct versions."""
     version = F.struct("title", "release_year", "rating", "rental_rate", "length")
-    valid = valid_rows(prepare(bronze))
+    valid = valid_rows(prepare(source_prefilter(bronze)))
     per_version = valid.groupBy("film_id", version.alias("_version")).agg(F.count(F.lit(1)).alias("_n"))
     per_film = per_version.groupBy("film_id").agg(
         F.sum("_n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions")
@@ -224,7 +236,7 @@ def films_by_language(bronze: DataFrame, languages: DataFrame) -> DataFrame:
     the join sees two small inputs; adaptive execution broadcasts whichever it measures
     to be small and falls back to a sort-merge join otherwise.
     """
-    winners = survivors(valid_rows(prepare(bronze)))
+    winners = survivors(valid_rows(prepare(source_prefilter(bronze))))
     kept = winners.where(
         F.col("release_year").isNull() | (F.col("release_year") >= spec.FIRST_VALID_RELEASE_YEAR)
     )
