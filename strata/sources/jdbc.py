@@ -64,4 +64,6 @@ def read_jdbc(
             .option("upperBound", str(partitioning.upper_bound))
             .option("numPartitions", str(partitioning.partitions))
         )
-    return reader.load()
+    # Databases that fold unquoted names to upper case report FILM_ID for film_id;
+    # the extract keeps the names it was asked for, in order.
+    return reader.load().toDF(*columns)
