@@ -15,6 +15,8 @@ pruned Parquet columns.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,20 @@ from strata.sources.lake import Lake
 Manifest = list[tuple[str, int]]
 MANIFEST_SCHEMA = "table_name string, row_count bigint"
 
+# Independent tables are published by concurrent Spark jobs from this many threads.
+CONCURRENT_WRITES = 8
+
+
+def _publish_all(steps: dict[str, Callable[[], int]]) -> Manifest:
+    """Run independent publish steps as concurrent Spark jobs; keep the listed order.
+
+    The first failure (a gate or a write) is raised once every submitted step has
+    finished, so no write is left running behind the error.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = {path: pool.submit(step) for path, step in steps.items()}
+    return [(path, future.result()) for path, future in futures.items()]
+
 
 def run_timestamp() -> datetime:
     """One timestamp for every table of a run (UTC)."""
@@ -67,27 +83,34 @@ def _trusted_and_histogram(spark: SparkSession, lake: Lake) -> tuple[DataFrame,
 
 
 def publish_star(lake: Lake, trusted: DataFrame, histogram: DataFrame, at: datetime) -> Manifest:
-    """Write the three dimensions and the fact."""
+    """Write the three dimensions and the fact (independent, so concurrently)."""
     tables = {
         "gold/star/dim_film": gold.dim_film(trusted),
         "gold/star/dim_rating": gold.dim_rating(histogram),
         "gold/star/dim_length_segment": gold.dim_length_segment(histogram),
         "gold/star/fact_film": gold.fact_film(trusted, at),
     }
-    return [(path, lake.write(df, path)) for path, df in tables.items()]
+    return _publish_all({path: (lambda df=df, path=path: lake.write(df, path)) for path, df in tables.items()})
 
 
 def publish_analytics(lake: Lake, histogram: DataFrame, at: datetime) -> Manifest:
-    """Write the fifteen analytics tables, then the mart from the same run's figures."""
-    manifest: Manifest = []
-    for path in gold.ANALYTICS_BUILDERS:
-        table = gold.analytics_table(path, histogram, gold.WEIGHT, at)
-        if path == "gold/analytics/aggregations/films_by_rating":
-            checks.require(checks.gate_report(table, [checks.not_empty()]), path)
-        if path == "gold/analytics/marts/film_overview":
-            checks.require(checks.gate_report(table, gold.mart_gate_checks()), path)
-        manifest.append((path, lake.write(table, path)))
-    return manifest
+    """Write the fifteen analytics tables concurrently, then the mart from the same
+    run's figures. The per-rating table and the mart are gated before their writes."""
+    mart_path = "gold/analytics/marts/film_overview"
+
+    def step(path: str) -> Callable[[], int]:
+        def publish() -> int:
+            table = gold.analytics_table(path, histogram, gold.WEIGHT, at)
+            if path == "gold/analytics/aggregations/films_by_rating":
+                checks.require(checks.gate_report(table, [checks.not_empty()]), path)
+            if path == mart_path:
+                checks.require(checks.gate_report(table, gold.mart_gate_checks()), path)
+            return lake.write(table, path)
+
+        return publish
+
+    parts = _publish_all({path: step(path) for path in gold.ANALYTICS_BUILDERS if path != mart_path})
+    return parts + [(mart_path, step(mart_path)())]
 
 
 def refresh_gold_tables(
