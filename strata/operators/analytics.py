@@ -147,12 +147,13 @@ def _weighted_quantiles(
     by: Sequence[str],
     weight: str,
 ) -> DataFrame:
-    values = df.where(F.col(measure).isNotNull()).groupBy(*by, measure).agg(F.sum(weight).alias("_w"))
+    present = F.col(measure).isNotNull()
+    values = df.groupBy(*by, measure).agg(F.sum(F.when(present, F.col(weight))).alias("_w"))
     group = Window.partitionBy(*by)
     running = group.orderBy(measure).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = values.withColumns({"_cum": F.sum("_w").over(running), "_tot": F.sum("_w").over(group)})
     picks = [
-        F.min(F.when(F.col("_cum") >= F.lit(float(p)) * F.col("_tot"), F.col(measure))).alias(n)
+        F.min(F.when(present & (F.col("_cum") >= F.lit(float(p)) * F.col("_tot")), F.col(measure))).alias(n)
         for p, n in zip(probabilities, names)
     ]
     if by:
