@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.silver import trusted_films
 from strata.operators import checks
+from strata.session import ensure_checkpoint_dir
 from strata.plans import gold as plan
 
 
@@ -15,7 +16,15 @@ def _histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    trusted = trusted_films(spark, tables_dir)
+    """The fact and its dimensions built from one set of trusted rows.
+
+    The trusted rows are checkpointed to the shared folder first, so the deduplication
+    of the source runs once; the fact and the film dimension then both read the
+    checkpoint, and their join on film id (unique on both sides, so never skewed) only
+    re-partitions those rows instead of deduplicating the source twice.
+    """
+    ensure_checkpoint_dir(spark)
+    trusted = trusted_films(spark, tables_dir).checkpoint(eager=True)
     dims = {
         "dim_film": plan.dim_film(trusted),
         "dim_rating": plan.dim_rating(trusted),
