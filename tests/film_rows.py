@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from strata.plans import film as spec
 
-# Twenty source rows: padded and lower-case values, boundary years and lengths, exact
+# Twenty made-up source rows for the tests: padded and lower-case values, boundary years and lengths, exact
 # and conflicting duplicates, and one row broken in each rejected way.
 GOLDEN_ROWS = [
     (1, "  Alpha ", 2006, 1, Decimal("0.99"), 49, "pg"),
