@@ -68,3 +68,16 @@ def test_replayed_batch_replaces_its_output(spark, data_root, scratch):
 
 def test_empty_log_gives_empty_silver(spark, scratch):
     assert SilverUpsert(f"{scratch}/never-written").current(spark).count() == 0
+
+
+def test_compaction_keeps_the_current_table(spark, data_root, scratch):
+    upsert = SilverUpsert(f"{scratch}/log")
+    source = film_source(spark, f"{data_root}/odd")
+    halves = source.randomSplit([0.5, 0.5], seed=3)
+    upsert.write_batch(halves[0], 0)
+    upsert.write_batch(halves[1], 1)
+    before = upsert.current(spark).select(*SILVER_VALUES)
+    upsert.compact(spark)
+    after = upsert.current(spark).select(*SILVER_VALUES)
+    assert after.count() == before.count()
+    assert after.exceptAll(before).count() == 0
