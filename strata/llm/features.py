@@ -5,10 +5,11 @@ A text's features are distinct integers below ``SPACE``; how often one occurs is
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,24 +73,29 @@ def word_starts(text: str) -> np.ndarray:
     return np.unique(_hash(np.concatenate(grams))).astype("i8")
 
 
-def count_features(labelled: DataFrame, features: Features, text: str = "text", label: str = "label") -> DataFrame:
-    """``feature``, ``ones`` and ``zeros``: in how many texts of either label it occurs, over
-    all rows. Each task adds up its own rows, so at most ``SPACE`` rows leave it. Feature -1
-    counts the texts."""
+def count_features(labelled: DataFrame, features: Features, labels: Sequence[str], text: str = "text") -> pd.DataFrame:
+    """In how many texts each feature occurs (``texts``), and in how many of those that have 1
+    in each column of ``labels`` (0 or 1, never NULL), over all rows. Feature -1 counts all
+    texts. Each task adds up its own rows, so at most ``SPACE`` rows leave it, and as many come
+    back."""
 
     def count(batches):
-        seen = np.zeros((2, SPACE + 1), "i8")
+        seen = np.zeros((len(labels) + 1, SPACE + 1), "i8")
         for batch in batches:
-            for value, one in zip(texts(batch, text), batch.column(label).to_pylist(), strict=True):
-                seen[int(one), features(value)] += 1
-                seen[int(one), SPACE] += 1
-        found = np.flatnonzero(seen.any(axis=0))
-        names = np.where(found == SPACE, -1, found)
-        yield pa.record_batch({"feature": names, "ones": seen[1, found], "zeros": seen[0, found]})
-
-    rows = labelled.where(F.col(label).isNotNull()).select(text, F.col(label).cast("int").alias(label))
-    counts = rows.mapInArrow(count, "feature long, ones long, zeros long")
-    return counts.groupBy("feature").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
+            ones = zip(*(batch.column(label).to_pylist() for label in labels), strict=True)
+            for value, marks in zip(texts(batch, text), ones, strict=True):
+                found = np.append(features(value), SPACE)
+                seen[0, found] += 1
+                for i, mark in enumerate(marks, 1):
+                    if mark:
+                        seen[i, found] += 1
+        used = np.flatnonzero(seen[0])
+        names = np.where(used == SPACE, -1, used)
+        yield pa.record_batch({"feature": names, "texts": seen[0, used]} | {c: seen[i, used] for i, c in enumerate(labels, 1)})
+
+    rows = labelled.select(text, *[F.col(c).cast("int").alias(c) for c in labels])
+    counts = rows.mapInArrow(count, "feature long, texts long" + "".join(f", `{c}` long" for c in labels))
+    return counts.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("texts", *labels)]).toPandas().set_index("feature")
 
 
 def sample_rows(labelled: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:

@@ -7,6 +7,8 @@ them to digests, so that two runs can be compared without moving the texts.
 
 from __future__ import annotations
 
+import functools
+import operator
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,10 +126,10 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxic(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
     """The documents with the likelihoods ``insult``, ``contempt`` and ``toxic``."""
     rows = labelled(spark, tables_dir, df, "toxic").withColumnRenamed("label", "toxic")
-    lower = F.lower("text")
+    lower = F.lower(F.coalesce("text", F.lit("")))
     for name, words in (("insult", INSULTS), ("contempt", CONTEMPT)):
-        found = F.coalesce(lower.rlike(rf"\b(?:{'|'.join(words)})\b"), F.lit(False))
-        rows = rows.withColumn(name, F.when(found, F.col("toxic")).otherwise(0))
+        found = functools.reduce(operator.or_, (F.contains(lower, F.lit(word)) for word in words))
+        rows = rows.withColumn(name, F.when(F.col("toxic") == 0, 0).otherwise(found.cast("int")))
     return toxicity.score_toxicity(df, toxicity.fit_toxicity(rows, ("insult", "contempt", "toxic")))
 
 

@@ -76,6 +76,8 @@ SAME = {
     "lgpl-short": "lgpl",
 }
 
+#: A name by itself says enough if it has a version.
+VERSIONED = "{name}"
 #: (Confidence, pattern around the name), most telling first.
 PHRASINGS = [
     (1.0, "spdx licen[sc]e identifier {name}"),
@@ -85,6 +87,7 @@ PHRASINGS = [
     (0.8, "subject to (?:the )?(?:terms of the )?{name}(?: licen[sc]e)?"),
     (0.6, "(?:see|read) the {name} licen[sc]e"),
     (0.5, "{name} licen[sc]e"),
+    (0.5, VERSIONED),
 ]
 
 #: Phrases that count wherever they stand: their keywords and labels.
@@ -93,7 +96,7 @@ PHRASES = {
     "apache license version 2": ("apache", "apache-2"),
     "cc by nc": ("nc", "cc-by-nc"),
 }
-#: Parts of texts without one of which no rule can match.
+#: A text without any of these parts speaks of no licence and isn't searched.
 HINTS = ("licen", "under ", "subject to ", "cc by nc")
 
 
@@ -114,5 +117,6 @@ def signatures() -> list[Signature]:
     rules = [(label, keyword, phrase, 0.9, True) for phrase, (keyword, label) in PHRASES.items()]
     for confidence, around in PHRASINGS:
         for label, (keyword, name) in NAMES.items():
-            rules.append((SAME.get(label, label), keyword, around.format(name=name), confidence, False))
+            if around != VERSIONED or label[-1].isdigit():
+                rules.append((SAME.get(label, label), keyword, around.format(name=name), confidence, False))
     return [Signature(rank, *rule) for rank, rule in enumerate(rules)]

@@ -82,15 +82,15 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", k
     """Learn from rows with label 0 or 1 (others are passed over). With one label only, or no
     rows, every text gets the share of ones, 0.5 without rows."""
     labelled = labelled.where(F.col(label).isin(0, 1))
-    counts = count_features(labelled, shapes, text, label).toPandas().set_index("feature")
-    n1, n0 = counts.loc[-1, ["ones", "zeros"]] if -1 in counts.index else (0, 0)
+    counts = count_features(labelled, shapes, [label], text)
+    ones, zeros = counts[label], counts["texts"] - counts[label]
+    n1, n0 = ones.get(-1, 0), zeros.get(-1, 0)
     scale = np.zeros(SPACE)
     if not n1 or not n0:
         share = (n1 + 1) / (n1 + n0 + 2)
         return QualityModel(scale, np.zeros(SPACE + 1), (0.0, float(np.log(share / (1 - share)))))
-    counts = counts.drop(index=-1)
-    ratio = np.log((counts["ones"] + 1) / (n1 + 2)) - np.log((counts["zeros"] + 1) / (n0 + 2))
-    scale[counts.index] = ratio
+    ratio = np.log((ones + 1) / (n1 + 2)) - np.log((zeros + 1) / (n0 + 2))
+    scale[ratio.index.drop(-1)] = ratio.drop(-1)
 
     def collect(batches):
         for batch in batches:

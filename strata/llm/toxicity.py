@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +21,29 @@ from strata.llm.features import SPACE, count_features, sample_rows, word_starts
 
 #: Labelled rows on which weights are fitted, at most about.
 SAMPLE = 20_000
-#: Features kept for each category, and how telling they have to be: twice the logarithm of
-#: the likelihood ratio between separate and equal shares of texts with the feature.
-KEPT, TELLING = 3000, 12.0
+#: Features kept for each category; how many times likelier one has to make it, and how
+#: telling it has to be: twice the logarithm of the likelihood ratio between separate and
+#: equal shares of texts with the feature.
+KEPT, LIKELIER, TELLING = 3000, 3.0, 12.0
 FOLDS = 5
 
 
-def telling(counts: DataFrame, limit: int = KEPT) -> list[int]:
-    """The features that best tell the labels apart, from counts over all labelled rows."""
-    found = counts.where("feature >= 0").crossJoin(
-        F.broadcast(counts.where("feature = -1").select(F.col("ones").alias("n1"), F.col("zeros").alias("n0")))
-    )
+def telling(counts: pd.DataFrame, category: str) -> np.ndarray:
+    """The features that best point to a category, from counts over all labelled rows."""
+    if -1 not in counts.index:
+        return np.empty(0, "i8")
+    total, n1 = counts.loc[-1, ["texts", category]]
+    counts = counts.drop(index=-1).sort_index()
+    a, both = counts[category].to_numpy("f8"), counts["texts"].to_numpy("f8")
 
     def part(n, of):
-        return F.when(n > 0, n * F.log(n / of)).otherwise(0.0)
+        return np.where(n > 0, n * np.log(np.maximum(n, 1) / max(of, 1)), 0.0)
 
-    a, b, n1, n0 = (F.col(c) for c in ("ones", "zeros", "n1", "n0"))
+    b, n0 = both - a, total - n1
     apart = part(a, n1) + part(n1 - a, n1) + part(b, n0) + part(n0 - b, n0)
-    equal = part(a + b, n1 + n0) + part(n1 + n0 - a - b, n1 + n0)
-    scored = found.select("feature", (2 * (apart - equal)).alias("gain")).where(F.col("gain") >= TELLING)
-    return [row.feature for row in scored.orderBy(F.desc("gain"), "feature").limit(limit).collect()]
+    gain = 2 * (apart - part(both, total) - part(total - both, total))
+    found = np.flatnonzero((gain >= TELLING) & (a * max(n0, 1) >= LIKELIER * b * max(n1, 1)))
+    return counts.index.to_numpy()[found[np.argsort(-gain[found], kind="stable")[:KEPT]]]
 
 
 @dataclass(frozen=True)
@@ -91,8 +95,8 @@ def fit_toxicity(labelled: DataFrame, categories: Sequence[str], text: str = "te
     over). Features are chosen by counts over all of these rows. A category without examples
     is as likely as its share, whatever the text."""
     labelled = labelled.where(F.forall(F.array(*categories), lambda c: c.isin(0, 1)))
-    # Rows whose first categories differ only in the last one's zeros still share its features.
-    chosen = sorted({f for c in categories for f in telling(count_features(labelled, word_starts, text, c))})
+    counts = count_features(labelled, word_starts, categories, text)
+    chosen = np.unique(np.concatenate([telling(counts, c) for c in categories]))
     position = np.full(SPACE, -1, "i8")
     position[chosen] = np.arange(len(chosen))
 
