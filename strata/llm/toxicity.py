@@ -55,7 +55,7 @@ class Linear:
     base: float
 
 
-def fit_linear(rows: np.ndarray, columns: np.ndarray, width: int, before: np.ndarray, ones: np.ndarray, steps: int = 150) -> Linear:
+def fit_linear(rows: np.ndarray, columns: np.ndarray, width: int, before: np.ndarray, ones: np.ndarray, steps: int = 500) -> Linear:
     """Logistic regression with a small L2 penalty by scaled gradient steps. ``rows`` and
     ``columns`` say where indicators are set; ``before`` has earlier categories' likelihoods."""
     n = max(len(ones), 1)
