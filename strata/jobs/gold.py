@@ -158,3 +158,8 @@ def rating_mode_by_release_year(spark: SparkSession, tables_dir: str) -> DataFra
 def mart_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gate the mart passes before it is written: row count and NULL ratings."""
     return checks.gate_report(film_overview(spark, tables_dir), plan.mart_gate_checks())
+
+
+def rental_rates_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted films per length and rental rate: what ``films_by_length`` lists, as counts."""
+    return plan.rental_rates_by_length(_histogram(spark, tables_dir), plan.WEIGHT)

@@ -2,14 +2,12 @@
 analytics tables and the mart, and report what was written.
 
 One refresh runs in one Spark session with one run timestamp. Every table is replaced
-in full. Gates run before their table is written, so a failed gate leaves the previous
-table in place and stops the refresh; tables written earlier in the run stay.
-
-Reads of silver: the star's film-level tables read it once each, pruned to their own
-columns, and the analytics read it once through the shared histogram, which is
-checkpointed (a few thousand rows) and then feeds all sixteen analytics tables and the
-two small dimensions. Caching all of silver instead would cost more than re-reading
-pruned Parquet columns.
+in full. Gates run on the staged table, so a failed gate leaves the previous table in
+place and stops the refresh; tables published earlier in the run stay.
+
+Silver is read once: its trusted rows are kept for the run, on disk where memory is short,
+and feed the film-level star tables and a shared histogram of a few thousand rows, from
+which all other tables are made.
 """
 
 from __future__ import annotations
@@ -21,13 +19,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.inputs import film_source
+from strata.jobs.inputs import film_feed, film_source
 from strata.operators import checks
 from strata.plans import film as spec
 from strata.plans import gold
+from strata.plans.feed import bronze_feed, build_feed_silver
 from strata.plans.silver import build_silver, extract, gate_report, rejected_rows, trusted_films
 from strata.session import ensure_checkpoint_dir, shared_dir
-from strata.sources.lake import Lake
+from strata.sources.lake import Lake, Staged
 
 Manifest = list[tuple[str, int]]
 MANIFEST_SCHEMA = "table_name string, row_count bigint"
@@ -36,15 +35,16 @@ MANIFEST_SCHEMA = "table_name string, row_count bigint"
 CONCURRENT_WRITES = 8
 
 
-def _publish_all(steps: dict[str, Callable[[], int]]) -> Manifest:
-    """Run independent publish steps as concurrent Spark jobs; keep the listed order.
+def _publish_all(spark: SparkSession, lake: Lake, steps: dict[str, Callable[[], Staged]]) -> Manifest:
+    """Stage and gate independent tables as concurrent Spark jobs, then publish them one
+    after another in the listed order.
 
-    The first failure (a gate or a write) is raised once every submitted step has
-    finished, so no write is left running behind the error.
+    The first table whose stage or gate failed stops the run: it and all later ones keep
+    their previous contents.
     """
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
         futures = {path: pool.submit(step) for path, step in steps.items()}
-    return [(path, future.result()) for path, future in futures.items()]
+    return [(path, lake.publish(spark, future.result())) for path, future in futures.items()]
 
 
 def run_timestamp() -> datetime:
@@ -63,22 +63,32 @@ def publish_bronze(source: DataFrame, lake: Lake) -> int:
 def publish_silver(
     spark: SparkSession, lake: Lake, at: datetime | None = None, environment: str = spec.DEFAULT_ENVIRONMENT
 ) -> int:
-    """Build silver from bronze, gate it and publish it with its quarantine.
+    """Build silver from bronze and publish it if it passes its gate.
 
-    Silver is checkpointed to the shared folder first: the gate and the write then read
-    the checkpoint instead of recomputing the deduplication, and lineage is cut.
+    The quarantine of rejected rows comes first: it explains a gate that fails.
     """
-    ensure_checkpoint_dir(spark)
     bronze = lake.read(spark, spec.BRONZE_FILM)
-    staged = build_silver(bronze, at, environment).checkpoint(eager=True)
-    checks.require(gate_report(staged), spec.SILVER_FILM)
     lake.write(rejected_rows(bronze), spec.SILVER_REJECTED)
-    return lake.write(staged, spec.SILVER_FILM)
+    return _publish_gated(spark, lake, build_silver(bronze, at, environment), spec.SILVER_FILM)
+
+
+def _publish_gated(spark: SparkSession, lake: Lake, silver: DataFrame, table: str) -> int:
+    """Stage a silver table, gate what was written and publish it."""
+    staged = lake.stage(silver, table)
+    checks.require(gate_report(spark.read.parquet(staged.folder)), table)
+    return lake.publish(spark, staged)
+
+
+def publish_feed(spark: SparkSession, feed: DataFrame, lake: Lake, at: datetime | None = None) -> Manifest:
+    """Land the text feed in bronze, then gate and publish the silver table built from it."""
+    landed = lake.write(bronze_feed(feed), spec.BRONZE_FEED)
+    silver = build_feed_silver(lake.read(spark, spec.BRONZE_FEED), at or run_timestamp())
+    return [(spec.BRONZE_FEED, landed), (spec.SILVER_FEED, _publish_gated(spark, lake, silver, spec.SILVER_FEED))]
 
 
 def _trusted_and_histogram(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(spark)
-    trusted = trusted_films(lake.read(spark, spec.SILVER_FILM))
+    trusted = trusted_films(lake.read(spark, spec.SILVER_FILM)).persist()
     return trusted, gold.histogram(trusted).checkpoint(eager=True)
 
 
@@ -90,7 +100,8 @@ def publish_star(lake: Lake, trusted: DataFrame, histogram: DataFrame, at: datet
         "gold/star/dim_length_segment": gold.dim_length_segment(histogram),
         "gold/star/fact_film": gold.fact_film(trusted, at),
     }
-    return _publish_all({path: (lambda df=df, path=path: lake.write(df, path)) for path, df in tables.items()})
+    steps = {path: (lambda df=df, path=path: lake.stage(df, path)) for path, df in tables.items()}
+    return _publish_all(trusted.sparkSession, lake, steps)
 
 
 def publish_analytics(lake: Lake, histogram: DataFrame, at: datetime) -> Manifest:
@@ -98,19 +109,19 @@ def publish_analytics(lake: Lake, histogram: DataFrame, at: datetime) -> Manifes
     run's figures. The per-rating table and the mart are gated before their writes."""
     mart_path = "gold/analytics/marts/film_overview"
 
-    def step(path: str) -> Callable[[], int]:
-        def publish() -> int:
+    def step(path: str) -> Callable[[], Staged]:
+        def stage() -> Staged:
             table = gold.analytics_table(path, histogram, gold.WEIGHT, at)
             if path == "gold/analytics/aggregations/films_by_rating":
                 checks.require(checks.gate_report(table, [checks.not_empty()]), path)
             if path == mart_path:
                 checks.require(checks.gate_report(table, gold.mart_gate_checks()), path)
-            return lake.write(table, path)
+            return lake.stage(table, path)
 
-        return publish
+        return stage
 
-    parts = _publish_all({path: step(path) for path in gold.ANALYTICS_BUILDERS if path != mart_path})
-    return parts + [(mart_path, step(mart_path)())]
+    parts = [path for path in gold.ANALYTICS_BUILDERS if path != mart_path]
+    return _publish_all(histogram.sparkSession, lake, {path: step(path) for path in [*parts, mart_path]})
 
 
 def refresh_gold_tables(
@@ -120,10 +131,13 @@ def refresh_gold_tables(
     at = at or run_timestamp()
     trusted, histogram = _trusted_and_histogram(spark, lake)
     manifest: Manifest = []
-    if star:
-        manifest += publish_star(lake, trusted, histogram, at)
-    if analytics:
-        manifest += publish_analytics(lake, histogram, at)
+    try:
+        if star:
+            manifest += publish_star(lake, trusted, histogram, at)
+        if analytics:
+            manifest += publish_analytics(lake, histogram, at)
+    finally:
+        trusted.unpersist()
     return manifest
 
 
@@ -135,6 +149,7 @@ def refresh_everything(
     environment: str = spec.DEFAULT_ENVIRONMENT,
 ) -> Manifest:
     """Source to bronze, silver, star, analytics and mart, stopping at the first failure."""
+    ensure_checkpoint_dir(spark)  # a missing setting has to show before any table is touched
     at = at or run_timestamp()
     manifest: Manifest = [(spec.BRONZE_FILM, publish_bronze(source, lake))]
     manifest.append((spec.SILVER_FILM, publish_silver(spark, lake, at, environment)))
@@ -183,3 +198,9 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full run from the film table to all 22 published tables in a fresh lake."""
     lake = scratch_lake(spark)
     return manifest_frame(spark, refresh_everything(spark, film_source(spark, tables_dir), lake))
+
+
+def refresh_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full run of the text feed in a fresh lake: bronze, then gated silver."""
+    feed = film_feed(spark, tables_dir)
+    return manifest_frame(spark, publish_feed(spark, feed, scratch_lake(spark)))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.inputs import film_bronze, languages
+from strata.jobs.inputs import film_bronze, film_versions, languages
 from strata.plans import silver as plan
+from strata.plans import versions
 
 
 def bronze_film_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +100,13 @@ def films_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language dimension with names stripped of padding."""
     return plan.language_dimension(languages(spark, tables_dir))
+
+
+def film_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films whose rental rate differs between their versions."""
+    return versions.rate_changes(film_versions(spark, tables_dir))
+
+
+def same_title_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films probably entered twice: same title and release year under different ids."""
+    return versions.same_title(silver_film(spark, tables_dir))

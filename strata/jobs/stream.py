@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.jobs.refresh import scratch_lake
+from strata.plans import film as spec
 from strata.plans import gold
 from strata.plans.silver import trusted_films
 from strata.session import shared_dir
@@ -20,7 +22,8 @@ def run_film_stream(spark: SparkSession, tables_dir: str, run_folder: str | None
     """
     folder = run_folder or f"{shared_dir(spark)}/strata-stream/{uuid.uuid4().hex}"
     upsert = SilverUpsert(f"{folder}/silver_film")
-    query = start(film_stream(spark, tables_dir, "film.parquet"), upsert, f"{folder}/_checkpoint")
+    # As a pattern, the path takes one file as well as a folder of part files.
+    query = start(film_stream(spark, f"{tables_dir.rstrip('/')}/film.parque[t]"), upsert, f"{folder}/_checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -28,8 +31,10 @@ def run_film_stream(spark: SparkSession, tables_dir: str, run_folder: str | None
 
 
 def silver_film_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver film table maintained from the film source read as a stream."""
-    return run_film_stream(spark, tables_dir).current(spark)
+    """Silver film table maintained from the film source read as a stream, as published."""
+    lake = scratch_lake(spark)
+    run_film_stream(spark, tables_dir).publish(spark, lake)
+    return lake.read(spark, spec.SILVER_FILM)
 
 
 def films_by_rating_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

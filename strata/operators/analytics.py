@@ -339,8 +339,3 @@ def mode_reliability(
     """``most_frequent`` per group, marked reliable when the winner occurs ``minimum`` times."""
     modes = most_frequent(df, column, by, value_name, count_name, weight)
     return modes.withColumn(flag, F.col(count_name) >= F.lit(minimum))
-
-
-def ordered(df: DataFrame, measure: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Sort a report by ``measure`` descending, then by the tie-breakers ascending."""
-    return df.orderBy(F.desc(measure), *tie_breakers)

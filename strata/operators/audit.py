@@ -44,8 +44,3 @@ def with_job(df: DataFrame, name: str, version: str = "v1", at: datetime | None
     return df.withColumns(
         {"job_name": F.lit(name), "job_version": F.lit(version), "execution_ts": run_time(at)}
     )
-
-
-def without_job(df: DataFrame) -> DataFrame:
-    """Drop job metadata, e.g. before combining tables that were stamped separately."""
-    return df.drop(*JOB_COLUMNS)

@@ -18,29 +18,6 @@ from strata.functions.ordering import nulls_last_fields
 from strata.functions.text import strip_spaces
 
 
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep ``columns`` in the given order and drop the rest."""
-    return df.select(*columns)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to Spark types; a value that does not convert becomes NULL.
-
-    ``try_cast`` keeps the lenient, non-raising cast whatever the session's ANSI mode.
-    """
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
-
-
-def normalize_text(df: DataFrame, trim: Sequence[str] = (), upper: Sequence[str] = ()) -> DataFrame:
-    """Strip U+0020 spaces from the edges of ``trim`` columns; upper-case ``upper`` ones."""
-    changes: dict[str, Column] = {}
-    for name in trim:
-        changes[name] = strip_spaces(name)
-    for name in upper:
-        changes[name] = F.upper(changes.get(name, F.col(name)))
-    return df.withColumns(changes) if changes else df
-
-
 def rule_passes(condition: Column) -> Column:
     """A row rule holds only when its condition is true; NULL fails it."""
     return F.coalesce(condition, F.lit(False))
@@ -115,11 +92,12 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataF
     so the survivor is always the same.
     """
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
+    in_order = {c: f"_k{i}" for i, c in enumerate(order_by)}  # where the order keys hold a column
+    payload = [c for c in df.columns if c not in keys and c not in in_order]
     order_fields = nulls_last_fields(order_by)
     payload_fields = [F.col(c).alias(c) for c in payload]
     winner = F.min(F.struct(*order_fields, *payload_fields)).alias("_winner")
     grouped = df.groupBy(*keys).agg(winner)
     out = {c: F.col(c) for c in keys}
-    out.update({c: F.col("_winner").getField(c) for c in payload})
+    out.update({c: F.col("_winner").getField(in_order.get(c, c)) for c in df.columns if c not in keys})
     return grouped.select(*[out[c].alias(c) for c in df.columns])

@@ -27,8 +27,10 @@ _PARSERS = {
 
 
 def bronze_feed(feed: DataFrame) -> DataFrame:
-    """The landed feed, unchanged, with the received time as a UTC timestamp."""
-    return feed.withColumn("received_at", F.col("received_at").cast("timestamp"))
+    """The landed feed, unchanged, with the received time as the instant that it names in
+    UTC, whatever the session's time zone."""
+    in_utc = F.concat(F.col("received_at").cast("string"), F.lit("Z"))
+    return feed.withColumn("received_at", in_utc.cast("timestamp"))
 
 
 def prepare_feed(feed: DataFrame) -> DataFrame:

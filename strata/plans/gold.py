@@ -110,6 +110,11 @@ def films_by_length(rows: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
+def rental_rates_by_length(rows: DataFrame, weight: str) -> DataFrame:
+    """Films per length and rate, in rows that don't grow with the number of films."""
+    return rows.groupBy("length", "rental_rate").agg(F.sum(weight).cast("bigint").alias("films"))
+
+
 def coverage_ratings(rows: DataFrame, weight: str | None = None) -> DataFrame:
     return A.coverage(rows, ["rating"], "count_rating", weight=weight)
 

@@ -1,21 +1,35 @@
 """The Lake: layered Parquet tables under ``{root}/{environment}/{layer}/{name}``.
 
-Every publish replaces a table in full, so a rerun never adds rows. Row counts come
-from an ``Observation`` on the write itself, so publishing reads its input once.
-A Parquet overwrite is not atomic: a crash during the write leaves a partial table,
-which the next run replaces. Gates therefore run before the write, never after.
+Every publish replaces a table in full, so a rerun never adds rows. A table is written
+to a staging folder first, where it can be gated, and then takes the place of the old one
+by two renames; a write or gate that fails leaves the old table as it was. Replaced tables
+are moved to ``_replaced`` beside the layers, to be kept or removed as the owner likes.
+Row counts come from an ``Observation`` on the write itself, so publishing reads its
+input once.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources import storage
+
 _TABLE_PATH_PARTS = 2
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A table that is written but not yet published."""
+
+    table: str
+    folder: str
+    rows: int
+
+
 @dataclass(frozen=True)
 class Lake:
     """A storage root and an environment name (``dev``, ``prod``...)."""
@@ -40,9 +54,28 @@ class Lake:
         """Read a published table; a missing table raises."""
         return spark.read.parquet(self.path(table))
 
-    def write(self, df: DataFrame, table: str) -> int:
-        """Replace a table with ``df`` and return the number of rows written."""
+    def stage(self, df: DataFrame, table: str) -> Staged:
+        """Write ``df`` beside the published tables, ready to replace ``table``."""
+        folder = self.path(f"_staged/{uuid.uuid4().hex}/{table}")
         observation = Observation(f"write:{table}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(self.path(table))
-        return int(observation.get["rows"])
+        observed.write.parquet(folder)
+        return Staged(table, folder, int(observation.get["rows"]))
+
+    def publish(self, spark: SparkSession, staged: Staged) -> int:
+        """Put a staged table in the place of the published one; return its rows."""
+        path = self.path(staged.table)
+        old = self.path(f"_replaced/{uuid.uuid4().hex}/{staged.table}") if storage.exists(spark, path) else None
+        if old:
+            storage.move(spark, path, old)
+        try:
+            storage.move(spark, staged.folder, path)
+        except Exception:
+            if old:
+                storage.move(spark, old, path)
+            raise
+        return staged.rows
+
+    def write(self, df: DataFrame, table: str) -> int:
+        """Replace a table with ``df`` and return the number of rows written."""
+        return self.publish(df.sparkSession, self.stage(df, table))

@@ -9,7 +9,7 @@ The silver table is the log read back with one survivor per film id. The survivo
 a minimum, so the minimum over all batches' candidates equals the minimum over all rows
 ever received: a film whose winning row changes as rows arrive keeps only the final
 winner, whatever the arrival order or batch split. ``compact`` folds the log into one
-base folder when it grows long.
+base folder when it grows long; the folders that it covers are not read again.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql.types import DoubleType, IntegerType, ShortType, StringType, St
 
 from strata.plans import film as spec
 from strata.plans.silver import extract, finish_silver, prepare, survivors, valid_rows
+from strata.sources import storage
+from strata.sources.lake import Lake
 
 # Candidate rows as stored in the upsert log: prepared rows in source column order.
 CANDIDATE_SCHEMA = StructType(
@@ -53,14 +55,18 @@ class SilverUpsert:
         """``foreachBatch`` sink: replace this batch's folder with its candidates."""
         self.candidates(batch).write.mode("overwrite").parquet(f"{self.store}/batch={batch_id}")
 
+    def _folders(self, spark: SparkSession) -> list[str]:
+        """The newest base, if any, and the batches after it; a missing log raises."""
+        names = storage.children(spark, self.store)
+        bases = {int(n.split("-")[1]): n for n in names if n.startswith("base-") and storage.exists(spark, f"{self.store}/{n}/_SUCCESS")}
+        last = max(bases, default=-1)
+        batches = [n for n in names if n.startswith("batch=") and int(n[6:]) > last]
+        return [*([bases[last]] if bases else []), *batches]
+
     def log(self, spark: SparkSession) -> DataFrame:
-        """Every candidate written so far (empty before the first batch)."""
-        try:
-            return spark.read.schema(CANDIDATE_SCHEMA).parquet(self.store).select(*CANDIDATE_SCHEMA.fieldNames())
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return spark.createDataFrame([], CANDIDATE_SCHEMA)
-            raise
+        """Every candidate that still counts."""
+        folders = [f"{self.store}/{name}" for name in self._folders(spark)]
+        return spark.read.schema(CANDIDATE_SCHEMA).parquet(*folders)
 
     def current(
         self, spark: SparkSession, at: datetime | None = None, environment: str = spec.DEFAULT_ENVIRONMENT
@@ -70,15 +76,20 @@ class SilverUpsert:
         return finish_silver(winners, at, environment)
 
     def compact(self, spark: SparkSession) -> str:
-        """Fold the log into one new base folder and return its path.
+        """Fold all finished batches into one base folder and return its path.
 
-        Readers of ``store`` keep seeing the same survivors: the base holds exactly the
-        current candidates. Old batch folders are left for the caller to retire.
+        Run it between batches. A batch that is replayed afterwards is in the base already.
+        The folders that the base covers are left for the owner to remove.
         """
-        base = f"{self.store}/batch=base-{uuid.uuid4().hex}"
+        batches = [int(n[6:]) for n in storage.children(spark, self.store) if n.startswith("batch=")]
+        base = f"{self.store}/base-{max(batches)}-{uuid.uuid4().hex}"
         survivors(self.log(spark)).write.parquet(base)
         return base
 
+    def publish(self, spark: SparkSession, lake: Lake, at: datetime | None = None) -> int:
+        """Publish the table as of the last completed batch as the lake's silver table."""
+        return lake.write(self.current(spark, at, lake.environment), spec.SILVER_FILM)
+
 
 def start(
     source: DataFrame,
@@ -97,11 +108,10 @@ def start(
     return writer.start()
 
 
-def film_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The film source as a stream of Parquet files arriving in ``folder``."""
-    return (
-        spark.readStream.schema(spec.SOURCE_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def film_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The film source as a stream of Parquet files arriving at ``path``, a folder or a
+    pattern. By default a batch takes all files that have arrived."""
+    reader = spark.readStream.schema(spec.SOURCE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import refresh
-from strata.jobs.inputs import film_source
+from strata.jobs.inputs import film_feed, film_source
 from strata.operators.checks import GateError
 from strata.plans import film as spec
+from strata.plans.feed import bronze_feed
 from strata.sources.lake import Lake
 from tests.film_rows import film_rows
 
@@ -51,6 +52,49 @@ def test_failed_silver_gate_keeps_previous_table(spark, data_root, scratch):
     assert lake.read(spark, spec.SILVER_FILM).count() == before
 
 
+def test_a_write_that_fails_keeps_the_previous_table(spark, scratch):
+    lake = Lake(f"{scratch}/lake", "dev")
+    lake.write(spark.range(5), "silver/numbers")
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        lake.write(broken, "silver/numbers")
+    assert lake.read(spark, "silver/numbers").count() == 5
+
+
+def test_a_failed_gate_leaves_later_tables_as_they_were(spark, data_root, scratch):
+    lake = Lake(f"{scratch}/lake", "dev")
+    refresh.refresh_everything(spark, film_source(spark, f"{data_root}/sf0.001"), lake)
+    before = {name: lake.read(spark, name).count() for name in spec.ANALYTICS_TABLES}
+    nothing_trusted = film_rows(spark, [(1, "x", 1800, 1.0, 60, "PG")])
+    with pytest.raises(GateError):
+        refresh.refresh_everything(spark, nothing_trusted, lake)
+    later = spec.ANALYTICS_TABLES[spec.ANALYTICS_TABLES.index("gold/analytics/aggregations/films_by_rating") :]
+    assert {name: lake.read(spark, name).count() for name in later} == {name: before[name] for name in later}
+
+
+def test_the_quarantine_explains_a_gate_that_fails(spark, scratch):
+    lake = Lake(f"{scratch}/lake", "dev")
+    with pytest.raises(GateError):
+        refresh.refresh_everything(spark, film_rows(spark, [(0, "x", 2000, 1.0, 60, "PG")]), lake)
+    assert lake.read(spark, spec.SILVER_REJECTED).count() == 1
+
+
+def test_the_feed_is_published_with_times_in_utc(spark, data_root, scratch):
+    lake, feed = Lake(f"{scratch}/lake", "dev"), film_feed(spark, f"{data_root}/odd")
+    manifest = dict(refresh.publish_feed(spark, feed, lake))
+    assert manifest[spec.BRONZE_FEED] == feed.count() and manifest[spec.SILVER_FEED] > 0
+
+    def first():
+        return bronze_feed(feed).agg(F.min(F.unix_micros("received_at"))).first()[0]
+
+    in_utc = first()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert first() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_settings_are_checked_before_any_table(spark):
     with pytest.raises(ValueError):
         Lake("", "dev")

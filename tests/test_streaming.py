@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.jobs import stream
 from strata.jobs.inputs import film_source
 from strata.plans import gold, silver
 from strata.streaming.silver_upsert import SilverUpsert, film_stream, start
@@ -19,7 +21,7 @@ def _split_source(spark, tables_dir, folder, parts, seed):
 
 
 def _stream_files(spark, folder, upsert, checkpoint):
-    query = start(film_stream(spark, folder, "*.parquet", files_per_batch=1).where(F.lit(True)), upsert, checkpoint)
+    query = start(film_stream(spark, folder, files_per_batch=1).where(F.lit(True)), upsert, checkpoint)
     query.awaitTermination()
     assert query.exception() is None
 
@@ -66,8 +68,16 @@ def test_replayed_batch_replaces_its_output(spark, data_root, scratch):
     assert upsert.log(spark).count() == silver.deduplicated(batch).count()
 
 
-def test_empty_log_gives_empty_silver(spark, scratch):
-    assert SilverUpsert(f"{scratch}/never-written").current(spark).count() == 0
+def test_a_missing_log_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="never-written"):
+        SilverUpsert(f"{scratch}/never-written").current(spark)
+
+
+def test_a_folder_of_files_streams_like_one_file(spark, data_root, scratch):
+    film_source(spark, f"{data_root}/odd").repartition(3).write.parquet(f"{scratch}/film.parquet")
+    found = stream.silver_film_stream(spark, scratch).select(*SILVER_VALUES)
+    expected = silver.build_silver(film_source(spark, f"{data_root}/odd")).select(*SILVER_VALUES)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
 
 
 def test_compaction_keeps_the_current_table(spark, data_root, scratch):
@@ -77,7 +87,9 @@ def test_compaction_keeps_the_current_table(spark, data_root, scratch):
     upsert.write_batch(halves[0], 0)
     upsert.write_batch(halves[1], 1)
     before = upsert.current(spark).select(*SILVER_VALUES)
+    rows = upsert.log(spark).count()
     upsert.compact(spark)
+    assert upsert.log(spark).count() < rows
     after = upsert.current(spark).select(*SILVER_VALUES)
     assert after.count() == before.count()
     assert after.exceptAll(before).count() == 0
