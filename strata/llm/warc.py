@@ -158,7 +158,8 @@ def read_archives(spark: SparkSession, folder: str, pages: set[int] | None = Non
     the size and the digest (base32 SHA-1) of the one it refers to."""
 
     def read(batches):
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64())])
+        kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+        schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, SCHEMA.split(", "))])
         for batch in batches:
             for data in batch.column(0):
                 file, some, size = Bundle(data.as_py()), [], 0

@@ -18,7 +18,7 @@ from strata.llm.files import new_folder
 TEXTS = [
     None, "", " ", "plain words, plain words", "  two  spaces   and\n\n lines \t", "日本語のテキスト été 🙂🙂", "it's 's 12345 67",
     "a" * 300, " \n  x", "<|endoftext|> said <|endoftext|>", "\0 nul \0", "word " * 3000, "word " * 3000,
-]
+]
 
 
 @pytest.fixture(scope="module")
