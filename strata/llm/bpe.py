@@ -24,7 +24,7 @@ from strata.llm.words import WordEncoder
 #: How the rank files' tokenizers cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a worker remembers.
-PIECES_KEPT = 300_000
+PIECES_KEPT = 200_000
 #: Ids decoded at a time.
 DECODE_STEP = 65_536
 
@@ -62,7 +62,7 @@ class State:
 class Transducer:
     """Encodes byte strings by ``ranks``; starts afresh after ``limit`` states."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 250_000):
         if sorted(ranks.values()) != list(range(len(ranks))):
             raise ValueError("ranks must number the tokens from 0 without gaps")
         self._ranks, self._limit = ranks, limit
@@ -133,7 +133,7 @@ def text_encoder(ranks: dict[bytes, int]) -> WordEncoder:
             ids += found
         return ids
 
-    return WordEncoder(encode)
+    return WordEncoder(encode, limit=300_000)
 
 
 def decode_stream(ids: Iterable[list[int]], tokens: list[bytes]) -> Iterator[str]:
