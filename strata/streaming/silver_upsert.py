@@ -86,9 +86,11 @@ class SilverUpsert:
         survivors(self.log(spark)).write.parquet(base)
         return base
 
-    def publish(self, spark: SparkSession, lake: Lake, at: datetime | None = None) -> int:
+    def publish(
+        self, spark: SparkSession, lake: Lake, at: datetime | None = None, environment: str = spec.DEFAULT_ENVIRONMENT
+    ) -> int:
         """Publish the table as of the last completed batch as the lake's silver table."""
-        return lake.write(self.current(spark, at, lake.environment), spec.SILVER_FILM)
+        return lake.write(self.current(spark, at, environment), spec.SILVER_FILM)
 
 
 def start(
