@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from strata.llm.columns import lists_from_bytes, texts, with_column
+from strata.llm.columns import in_parts, lists_from_bytes, texts, with_column
 from strata.llm.words import WordEncoder
 
 #: How the rank files' tokenizers cut a text before merging.
@@ -62,7 +62,7 @@ class State:
 class Transducer:
     """Encodes byte strings by ``ranks``; starts afresh after ``limit`` states."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 150_000):
         if sorted(ranks.values()) != list(range(len(ranks))):
             raise ValueError("ranks must number the tokens from 0 without gaps")
         self._ranks, self._limit = ranks, limit
@@ -145,35 +145,26 @@ def decode_stream(ids: Iterable[list[int]], tokens: list[bytes]) -> Iterator[str
     yield characters.decode(b"", final=True)
 
 
-def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Replace the column ``text`` by ``ids`` (array<int>), the ids of the whole text.
-
-    NULL and empty texts have no ids; other columns, repeated rows included, stay as
-    they are. A column already named ``ids`` is replaced.
-    """
-    kept = df.drop(ids).withColumnRenamed(text, ids) if text != ids else df
+def _encoding(ranks_path: str, ids: str):
+    """Puts the ids of the texts in column ``ids`` in their place."""
 
     def encode(batches):
         encoder = text_encoder(read_ranks(ranks_path))
-        for batch in batches:
+        for batch in in_parts(batches):
             found = lists_from_bytes(list(encoder(texts(batch, ids))))
-            yield pa.RecordBatch.from_arrays(
-                [found if name == ids else column for name, column in zip(batch.schema.names, batch.columns, strict=True)],
-                names=batch.schema.names,
-            )
+            columns = [found if n == ids else c for n, c in zip(batch.schema.names, batch.columns, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    types = ", ".join(f"`{f.name}` {'array<int>' if f.name == ids else f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(encode, types)
+    return encode
 
 
-def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
-    """Add the column ``text``: what the token ids of column ``ids`` spell (NULL: empty)."""
-    kept = df.drop(text)
+def _decoding(ranks_path: str, ids: str, text: str):
+    """Adds a column with what the ids spell."""
 
     def decode(batches):
         ranks = read_ranks(ranks_path)
         tokens = sorted(ranks, key=ranks.__getitem__)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = []
             for row in batch.column(ids):
                 values = row.values.to_numpy(zero_copy_only=False) if row.is_valid else []
@@ -181,5 +172,34 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", text: str
                 found.append("".join(decode_stream(steps, tokens)))
             yield with_column(batch, text, pa.array(found, pa.string()))
 
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(decode, f"{types}, `{text}` string")
+    return decode
+
+
+def _types(df: DataFrame, ids: str) -> str:
+    return ", ".join(f"`{f.name}` {'array<int>' if f.name == ids else f.dataType.simpleString()}" for f in df.schema)
+
+
+def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """Replace the column ``text`` by ``ids`` (array<int>), the ids of the whole text.
+
+    NULL and empty texts have no ids; other columns, repeated rows included, stay as
+    they are. A column already named ``ids`` is replaced.
+    """
+    kept = df.drop(ids).withColumnRenamed(text, ids) if text != ids else df
+    return kept.mapInArrow(_encoding(ranks_path, ids), _types(kept, ids))
+
+
+def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+    """Add the column ``text``: what the token ids of column ``ids`` spell (NULL: empty)."""
+    kept = df.drop(text)
+    return kept.mapInArrow(_decoding(ranks_path, ids, text), f"{_types(kept, ids)}, `{text}` string")
+
+
+def encode_and_decode(
+    df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """``encode_texts``, then ``decode_ids``, in one Python worker, which holds few rows at a
+    time."""
+    kept = df.drop(ids, decoded).withColumnRenamed(text, ids)
+    encode, decode = _encoding(ranks_path, ids), _decoding(ranks_path, ids, decoded)
+    return kept.mapInArrow(lambda batches: decode(encode(batches)), f"{_types(kept, ids)}, `{decoded}` string")

@@ -37,8 +37,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of all documents and what they decode to, as digests."""
     ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, tables_dir), ranks), ranks)
-    return decoded.select(
+    return bpe.encode_and_decode(documents(spark, tables_dir), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

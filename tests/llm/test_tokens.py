@@ -49,6 +49,8 @@ def test_transducer_encodes_as_the_library(spark, folder):
     for row in bpe.decode_ids(encoded, path).collect():
         assert row.token_ids == library.encode_ordinary(TEXTS[row.doc_id] or "")
         assert row.decoded == (TEXTS[row.doc_id] or "")
+    apart, together = bpe.decode_ids(encoded, path), bpe.encode_and_decode(table(spark), path)
+    assert sorted(map(tuple, together.select(apart.columns).collect())) == sorted(map(tuple, apart.collect()))
 
 
 TINY = {bytes([i]): i for i in range(256)} | {t: 256 + i for i, t in enumerate([b"ab", b"bc", b"aa", b"abc", b"aab", b"aaaa", b"cab"])}
