@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import base64
 import codecs
+import functools
+import gc
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -35,28 +37,77 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def merge(ranks: dict[bytes, int], piece: bytes) -> list[int]:
-    """BPE by its definition: join the neighbours of lowest rank, leftmost first."""
+def merge(ranks: dict[bytes, int], piece: bytes, below: int | None = None) -> list[int]:
+    """BPE by its definition: join the neighbours of lowest rank, leftmost first, as long as
+    there are any with a rank (less than ``below``)."""
+    none = len(ranks) if below is None else below
     parts = [piece[i : i + 1] for i in range(len(piece))]
     while len(parts) > 1:
-        pairs = [ranks.get(a + b, len(ranks)) for a, b in zip(parts, parts[1:], strict=False)]
+        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
         best = min(pairs)
-        if best == len(ranks):
+        if best >= none:
             break
         at = pairs.index(best)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return [ranks[part] for part in parts]
 
 
+class Borders:
+    """Tells which tokens can stand side by side.
+
+    While a token is merged, its outermost part grows, and each such part is there until the
+    merge that makes the next one. Two tokens are merged across their border if parts that
+    are there at the same time have a rank below those merges. Of equal merges the leftmost
+    comes first.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], tokens: list[bytes]):
+        self._ranks, self._tokens = ranks, tokens
+        self._halves: dict[int, list[int]] = {}
+        self._parts: tuple[dict[int, list], dict[int, list]] = {}, {}
+
+    def parts(self, token: int, side: int) -> list[tuple[bytes, int]]:
+        """A token's outermost parts on the left (0) or right (-1), each with the rank that
+        ends it; none for a token that merging never makes."""
+        found = self._parts[side].get(token)
+        if found is None:
+            part, until, found = token, len(self._ranks), []
+            while part is not None:
+                found.append((self._tokens[part], until))
+                part, until = self._half(part, side), part
+            self._parts[side][token] = found = [] if len(self._halves.get(token, ())) > 2 else found
+        return found
+
+    def _half(self, token: int, side: int) -> int | None:
+        """The left or right one of the two tokens that are merged into this one."""
+        if len(self._tokens[token]) == 1:
+            return None
+        if token not in self._halves:
+            self._halves[token] = merge(self._ranks, self._tokens[token], token)
+        return self._halves[token][side]
+
+    def hold(self, left: int, right: int) -> bool:
+        """Whether no merge crosses the border of the two tokens."""
+        rank, none = self._ranks.get, len(self._ranks)
+        before, after = self.parts(left, -1), self.parts(right, 0)
+        for a, a_until in before:
+            for b, b_until in after:
+                crossing = rank(a + b, none)
+                if crossing < a_until and crossing <= b_until and crossing != none:
+                    return False
+        return bool(before and after)
+
+
 class State:
-    """Paths alive after the same bytes: (last token, bytes since, tokens not emitted)."""
+    """Paths alive after the same bytes: (last token, bytes since, tokens not emitted). They
+    stand in order, that with most bytes first; at most one has none, as encodings are unique."""
 
     __slots__ = ("end", "next", "paths")
 
-    def __init__(self, paths: frozenset):
+    def __init__(self, paths: tuple):
         self.paths = paths
         self.next: dict[int, tuple[State, tuple[int, ...]]] = {}
-        self.end = next((out for _, rest, out in paths if not rest), ())
+        self.end = paths[-1][2] if paths and not paths[-1][1] else ()
 
 
 class Transducer:
@@ -68,37 +119,47 @@ class Transducer:
         self._ranks, self._limit = ranks, limit
         self._tokens = sorted(ranks, key=ranks.__getitem__)
         self._prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._borders, self._fits = Borders(ranks, self._tokens), {}
         self._reset()
 
     def _reset(self) -> None:
-        self._start = State(frozenset({(-1, b"", ())}))
+        self._start = State(((-1, b"", ()),))
         self._states = {self._start.paths: self._start}
         self._fits.clear()
 
     def _neighbours(self, last: int, token: int) -> bool:
         """Whether ``token`` can follow ``last`` (-1: can come first)."""
-        if (last, token) not in self._fits:
-            before = [last] if last >= 0 else []
-            joined = b"".join(self._tokens[t] for t in (*before, token))
-            self._fits[last, token] = merge(self._ranks, joined) == [*before, token]
-        return self._fits[last, token]
+        if last < 0:
+            return bool(self._borders.parts(token, 0))
+        pair = last * len(self._tokens) + token
+        found = self._fits.get(pair)
+        if found is None:
+            found = self._fits[pair] = self._borders.hold(last, token)
+        return found
 
     def _follow(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        paths = []
+        paths, whole, letter = [], None, bytes((byte,))
         for last, rest, out in state.paths:
-            grown = rest + bytes((byte,))
+            grown = rest + letter
             if grown in self._prefixes:
                 paths.append((last, grown, out))
-            token = self._ranks.get(grown)
-            if token is not None and self._neighbours(last, token):
-                paths.append((token, b"", (*out, token)))
-        agreed = 0
-        while len({out[agreed : agreed + 1] for _, _, out in paths}) == 1 and len(paths[0][2]) > agreed:
-            agreed += 1
-        emitted = paths[0][2][:agreed]
-        found = frozenset((last, rest, out[agreed:]) for last, rest, out in paths)
-        after = self._states.setdefault(found, State(found))
+            if whole is None:
+                token = self._ranks.get(grown)
+                if token is not None and self._neighbours(last, token):
+                    whole = token, b"", (*out, token)
+        if whole:
+            paths.append(whole)
+        emitted: tuple[int, ...] = ()
+        if len(paths) == 1:
+            ((last, rest, emitted),) = paths
+            paths = [(last, rest, ())]
+        while paths[0][2] and len({out[:1] for _, _, out in paths}) == 1:
+            emitted += paths[0][2][:1]
+            paths = [(last, rest, out[1:]) for last, rest, out in paths]
+        found = tuple(paths)
+        after = self._states.get(found)
+        if after is None:
+            after = self._states[found] = State(found)
         state.next[byte] = after, emitted
         return after, emitted
 
@@ -111,14 +172,22 @@ class Transducer:
         ids: list[int] = []
         state = self._start
         for byte in piece:
-            state, emitted = state.next.get(byte) or self._follow(state, byte)
-            ids += emitted
+            try:
+                state, emitted = state.next[byte]
+            except KeyError:
+                state, emitted = self._follow(state, byte)
+            if emitted:
+                ids += emitted
         ids += state.end
         return ids
 
 
-def text_encoder(ranks: dict[bytes, int]) -> WordEncoder:
-    """Encoder of whole texts: each match of the split pattern goes through the machine."""
+@functools.lru_cache(maxsize=1)
+def text_encoder(ranks_path: str) -> WordEncoder:
+    """Encoder of whole texts: each match of the split pattern goes through the machine. A
+    Python worker keeps it, with the words that it knows, for its next tasks."""
+    gc.set_threshold(200_000)  # states are many and live long; looking them over is a third of the time
+    ranks = read_ranks(ranks_path)
     transducer, split = Transducer(ranks), regex.compile(SPLIT_PATTERN)
     known: dict[str, list[int]] = {}  # words differ by their punctuation more than by their letters
 
@@ -149,7 +218,7 @@ def _encoding(ranks_path: str, ids: str):
     """Puts the ids of the texts in column ``ids`` in their place."""
 
     def encode(batches):
-        encoder = text_encoder(read_ranks(ranks_path))
+        encoder = text_encoder(ranks_path)
         for batch in in_parts(batches):
             found = lists_from_bytes(list(encoder(texts(batch, ids))))
             columns = [found if n == ids else c for n, c in zip(batch.schema.names, batch.columns, strict=True)]

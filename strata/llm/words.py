@@ -7,6 +7,7 @@ far more often than texts, and a lookup costs a small part of an encoding.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from array import array
@@ -73,8 +74,10 @@ class WordEncoder:
         self._known.update((word, data[a : b - mark]) for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True))
 
 
+@functools.lru_cache(maxsize=1)
 def library_encoder(path: str) -> WordEncoder:
-    """Encoder for a ``tokenizers`` file; strings of special tokens are ordinary text."""
+    """Encoder for a ``tokenizers`` file; strings of special tokens are ordinary text. A
+    Python worker keeps it, with the words that it knows, for its next tasks."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
