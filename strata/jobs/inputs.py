@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from strata.plans import film as spec
 from strata.plans.silver import extract
-from strata.sources.tables import read_declared, table_path
+from strata.sources.tables import check_every_file, read_declared, table_path
 
 
 def film_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,6 +15,12 @@ def film_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "film"), spec.SOURCE_SCHEMA)
 
 
+def checked_film_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film source, refused if any of its files lacks a column; for jobs that land it."""
+    check_every_file(spark, table_path(tables_dir, "film"), spec.SOURCE_SCHEMA)
+    return film_source(spark, tables_dir)
+
+
 def film_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The film source with the time at which each row was last changed."""
     schema = StructType([*spec.SOURCE_SCHEMA.fields, StructField("last_update", TimestampNTZType())])

@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.inputs import film_feed, film_source
+from strata.jobs.inputs import checked_film_source, film_feed
 from strata.operators import checks
 from strata.plans import film as spec
 from strata.plans import gold
@@ -168,7 +168,7 @@ def scratch_lake(spark: SparkSession, environment: str = "dev") -> Lake:
 
 def _lake_with_silver(spark: SparkSession, tables_dir: str, at: datetime) -> Lake:
     lake = scratch_lake(spark)
-    publish_bronze(film_source(spark, tables_dir), lake)
+    publish_bronze(checked_film_source(spark, tables_dir), lake)
     publish_silver(spark, lake, at)
     return lake
 
@@ -197,7 +197,7 @@ def refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full run from the film table to all 22 published tables in a fresh lake."""
     lake = scratch_lake(spark)
-    return manifest_frame(spark, refresh_everything(spark, film_source(spark, tables_dir), lake))
+    return manifest_frame(spark, refresh_everything(spark, checked_film_source(spark, tables_dir), lake))
 
 
 def refresh_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

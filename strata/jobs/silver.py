@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.inputs import film_bronze, film_versions, languages
+from strata.jobs.inputs import checked_film_source, film_bronze, film_versions, languages
 from strata.plans import silver as plan
 from strata.plans import versions
 
 
 def bronze_film_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full extract of the film source: seven columns, every row, values unchanged."""
-    return film_bronze(spark, tables_dir)
+    return plan.extract(checked_film_source(spark, tables_dir))
 
 
 def snapshot_report(snapshot: DataFrame) -> DataFrame:

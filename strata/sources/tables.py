@@ -7,7 +7,10 @@ declared columns are read, so the scan is pruned to them.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -19,10 +22,31 @@ def _signature(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def _check(path: str, found: StructType, schema: StructType) -> None:
+    have = dict(_signature(found))
+    wrong = [(n, t, have.get(n)) for n, t in _signature(schema) if have.get(n) != t]
+    if wrong:
+        raise SchemaMismatch(f"{path}: declared columns missing or retyped: {wrong}")
+
+
+def check_every_file(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Refuse a table if any of its files lacks a declared column.
+
+    Spark reads such a column as NULL. So one pass over the declared columns finds the files
+    in which a column has no value at all, and only their footers are looked at.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    filled = [F.max(F.col(f"`{name}`").isNotNull()) for name in schema.fieldNames()]
+    files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.forall(F.array(*filled), lambda some: some).alias("whole"))
+    for row in files.where("NOT whole").select("file").toLocalIterator():
+        file = unquote(row.file)
+        _check(file, spark.read.parquet(file).schema, schema)
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType, exact: bool = False) -> DataFrame:
     """Read ``path`` keeping only the declared columns, checked against the file schema.
 
-    The check reads Parquet footers only. With ``exact`` the file must have exactly the
+    The check reads one file's footer; ``check_every_file`` covers all of them. With ``exact`` the file must have exactly the
     declared columns, in order; otherwise it must contain each declared column with the
     declared type, and other columns are left unread.
     """
@@ -31,10 +55,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType, exact: boo
         if _signature(found) != _signature(schema):
             raise SchemaMismatch(f"{path}: columns {_signature(found)} differ from {_signature(schema)}")
     else:
-        have = dict(_signature(found))
-        wrong = [(n, t, have.get(n)) for n, t in _signature(schema) if have.get(n) != t]
-        if wrong:
-            raise SchemaMismatch(f"{path}: declared columns missing or retyped: {wrong}")
+        _check(path, found, schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.jobs.inputs import film_feed, film_source
+from strata.jobs.silver import bronze_film_extract
 from strata.plans import film as spec
 from strata.plans.silver import extract
 from strata.sources.jdbc import JdbcConnection, JdbcPartitioning, read_jdbc
@@ -26,6 +28,18 @@ def test_mismatched_input_is_refused(spark, data_root):
     assert film_feed(spark, f"{data_root}/sf0.001").columns == spec.FEED_SCHEMA.fieldNames()
 
 
+def test_one_file_without_a_column_is_refused(spark, data_root, tmp_path):
+    films = spark.read.parquet(f"{data_root}/sf0.001/film.parquet")
+    folder = f"{tmp_path}/all tables/film.parquet"
+    films.write.parquet(folder)
+    without_value = films.limit(1).withColumn("length", F.lit(None).cast(films.schema["length"].dataType))
+    without_value.write.mode("append").parquet(folder)
+    assert bronze_film_extract(spark, f"{tmp_path}/all tables").count() == films.count() + 1
+    films.drop("length").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="length"):
+        bronze_film_extract(spark, f"{tmp_path}/all tables")
+
+
 def test_jdbc_refuses_missing_settings(spark):
     with pytest.raises(ValueError):
         read_jdbc(spark, None, "film", ["film_id"])
