@@ -65,6 +65,16 @@ def test_transducer_merges_by_rank(text):
 TRANSDUCER = bpe.Transducer(TINY, limit=20)
 
 
+def test_borders_hold_where_merging_keeps_both_tokens():
+    ranks = TINY | {b"xyz": len(TINY)}  # merging never makes the last one
+    tokens = sorted(ranks, key=ranks.__getitem__)
+    borders, some = bpe.Borders(ranks, tokens), [i for i, token in enumerate(tokens) if token.isalpha() and token in b"abcaabcabaaaaxyz"]
+    for left in some:
+        for right in some:
+            kept = bpe.merge(ranks, tokens[left] + tokens[right]) == [left, right]
+            assert borders.hold(left, right) == kept, (tokens[left], tokens[right])
+
+
 def test_decoding_keeps_characters_that_are_split_between_lists():
     raw = "é🙂z".encode()
     assert "".join(bpe.decode_stream([[byte] for byte in raw], [bytes([i]) for i in range(256)])) == "é🙂z"
