@@ -1,8 +1,9 @@
 """Signatures of software and content licences, as regular expressions over lower-case words.
 
-``NAMES`` has, by label, the word that a text must hold before any of the label's rules is
-tried, and how the licence is named. ``PHRASINGS`` are the ways in which texts refer to a
-licence. Each name in each phrasing is a rule. Words are joined by single spaces.
+``NAMES`` has, by label, a keyword and how the licence is named. Every spelling of the name
+holds the keyword, as the label's rules are tried only on texts with it. ``PHRASINGS`` are the
+ways in which texts refer to a licence. Each name in each phrasing is a rule. Words are joined
+by single spaces; one also stands before the first word and after the last.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ _V = "(?: licen[sc]e)?(?: version| v)? "
 
 #: Label: (keyword, pattern of the name).
 NAMES = {
-    "0bsd": ("0bsd", "(?:zero clause bsd|0bsd)"),
-    "afl-3": ("academic", f"academic free{_V}3(?: 0)?"),
+    "0bsd": ("bsd", "(?:zero clause bsd|0bsd)"),
+    "afl-3": ("academic free", f"academic free{_V}3(?: 0)?"),
     "agpl-3": ("affero", f"(?:gnu )?affero general public{_V}3(?: 0)?"),
     "agpl-3-short": ("agpl", "agpl(?: v| version)? ?v?3(?: 0)?"),
     "apache": ("apache", "apache(?: software)?"),
@@ -24,45 +25,45 @@ NAMES = {
     "bsd": ("bsd", "bsd"),
     "bsd-2-clause": ("bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)"),
     "bsd-3-clause": ("bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
-    "bsl-1": ("boost", f"boost software{_V}1(?: 0)?"),
-    "busl-1.1": ("business", "business source licen[sc]e(?: 1 1)?"),
+    "bsl-1": ("boost software", f"boost software{_V}1(?: 0)?"),
+    "busl-1.1": ("business source", "business source licen[sc]e(?: 1 1)?"),
     "cc0": ("cc0", "cc0(?: 1 0)?"),
-    "cc-by": ("attribution", "creative commons attribution(?: [1-4] [05])?(?: international)?"),
-    "cc-by-nc": ("noncommercial", "creative commons attribution non ?commercial(?: [1-4] [05])?"),
-    "cc-by-nc-short": ("nc", "cc by nc(?: [1-4] [05])?"),
-    "cc-by-nc-nd": ("nd", "cc by nc nd(?: [1-4] [05])?"),
-    "cc-by-nc-sa": ("sa", "cc by nc sa(?: [1-4] [05])?"),
-    "cc-by-nd": ("nd", "cc by nd(?: [1-4] [05])?"),
-    "cc-by-sa": ("sa", "cc by sa(?: [1-4] [05])?"),
-    "cc-by-sa-long": ("sharealike", "creative commons attribution share ?alike(?: [1-4] [05])?"),
-    "cc-by-short": ("cc", "cc by(?: [1-4] [05])?"),
+    "cc-by": ("creative commons", "creative commons attribution(?: [1-4] [05])?(?: international)?"),
+    "cc-by-nc": ("creative commons", "creative commons attribution non ?commercial(?: [1-4] [05])?"),
+    "cc-by-nc-short": ("cc by", "cc by nc(?: [1-4] [05])?"),
+    "cc-by-nc-nd": ("cc by", "cc by nc nd(?: [1-4] [05])?"),
+    "cc-by-nc-sa": ("cc by", "cc by nc sa(?: [1-4] [05])?"),
+    "cc-by-nd": ("cc by", "cc by nd(?: [1-4] [05])?"),
+    "cc-by-sa": ("cc by", "cc by sa(?: [1-4] [05])?"),
+    "cc-by-sa-long": ("creative commons", "creative commons attribution share ?alike(?: [1-4] [05])?"),
+    "cc-by-short": ("cc by", "cc by(?: [1-4] [05])?"),
     "cddl-1": ("cddl", "cddl(?: 1 [01])?"),
     "cecill-2.1": ("cecill", "cecill(?: v| version)?(?: 2 1)?"),
-    "ecl-2": ("educational", f"educational community{_V}2(?: 0)?"),
-    "epl-2": ("eclipse", f"eclipse public{_V}2(?: 0)?"),
+    "ecl-2": ("educational community", f"educational community{_V}2(?: 0)?"),
+    "epl-2": ("eclipse public", f"eclipse public{_V}2(?: 0)?"),
     "eupl-1.2": ("eupl", "eupl(?: v| version)?(?: 1 2)?"),
-    "gfdl-1.3": ("documentation", f"gnu free documentation{_V}1 3"),
-    "gpl": ("gnu", "(?:gnu )?general public"),
-    "gpl-2": ("gnu", f"(?:gnu )?general public{_V}2(?: 0)?"),
-    "gpl-3": ("gnu", f"(?:gnu )?general public{_V}3(?: 0)?"),
-    "gpl-short": ("gpl", "(?:gnu )?gpl(?: v?[23](?: 0)?)?"),
-    "isc": ("isc", "isc"),
+    "gfdl-1.3": ("free documentation", f"gnu free documentation{_V}1 3"),
+    "gpl": ("general public", "(?:gnu )?general public"),
+    "gpl-2": ("general public", f"(?:gnu )?general public{_V}2(?: 0)?"),
+    "gpl-3": ("general public", f"(?:gnu )?general public{_V}3(?: 0)?"),
+    "gpl-short": (" gpl", "(?:gnu )?gpl(?: v?[23](?: 0)?)?"),
+    "isc": (" isc ", "isc"),
     "lgpl-2.1": ("lesser", f"(?:gnu )?lesser general public{_V}2 1"),
     "lgpl-3": ("lesser", f"(?:gnu )?lesser general public{_V}3(?: 0)?"),
     "lgpl-short": ("lgpl", "(?:gnu )?lgpl(?: v?[23](?: [01])?)?"),
-    "lppl-1.3": ("latex", f"latex project public{_V}1 3c?"),
-    "mit": ("mit", "mit"),
-    "mpl-1.1": ("mozilla", f"mozilla public{_V}1 1"),
-    "mpl-2": ("mozilla", f"mozilla public{_V}2(?: 0)?"),
-    "ms-pl": ("microsoft", "microsoft public"),
+    "lppl-1.3": ("latex project", f"latex project public{_V}1 3c?"),
+    "mit": (" mit ", "mit"),
+    "mpl-1.1": ("mozilla public", f"mozilla public{_V}1 1"),
+    "mpl-2": ("mozilla public", f"mozilla public{_V}2(?: 0)?"),
+    "ms-pl": ("microsoft public", "microsoft public"),
     "ncsa": ("illinois", "(?:university of )?illinois(?: ncsa)?(?: open source)?"),
     "odbl-1": ("odbl", "odbl(?: 1 0)?"),
-    "ofl-1.1": ("font", f"(?:sil )?open font{_V}1 1"),
-    "osl-3": ("osl", "osl(?: 3 0)?"),
+    "ofl-1.1": ("open font", f"(?:sil )?open font{_V}1 1"),
+    "osl-3": (" osl ", "osl(?: 3 0)?"),
     "postgresql": ("postgresql", "postgresql"),
-    "psf-2": ("python", "python software foundation(?: licen[sc]e)?(?: version)?(?: 2)?"),
+    "psf-2": ("python software", "python software foundation(?: licen[sc]e)?(?: version)?(?: 2)?"),
     "unlicense": ("unlicense", "unlicense"),
-    "upl-1": ("universal", "universal permissive(?: licen[sc]e)?(?: 1 0)?"),
+    "upl-1": ("universal permissive", "universal permissive(?: licen[sc]e)?(?: 1 0)?"),
     "wtfpl": ("wtfpl", "wtfpl"),
     "zlib": ("zlib", "zlib(?: libpng)?"),
 }
@@ -92,9 +93,9 @@ PHRASINGS = [
 
 #: Phrases that count wherever they stand: their keywords and labels.
 PHRASES = {
-    "under the mit license": ("mit", "mit"),
+    "under the mit license": (" mit ", "mit"),
     "apache license version 2": ("apache", "apache-2"),
-    "cc by nc": ("nc", "cc-by-nc"),
+    "cc by nc": ("cc by", "cc-by-nc"),
 }
 #: A text without any of these parts speaks of no licence and isn't searched.
 HINTS = ("licen", "under ", "subject to ", "cc by nc")
@@ -117,6 +118,7 @@ def signatures() -> list[Signature]:
     rules = [(label, keyword, phrase, 0.9, True) for phrase, (keyword, label) in PHRASES.items()]
     for confidence, around in PHRASINGS:
         for label, (keyword, name) in NAMES.items():
+            label = SAME.get(label, label)
             if around != VERSIONED or label[-1].isdigit():
-                rules.append((SAME.get(label, label), keyword, around.format(name=name), confidence, False))
+                rules.append((label, keyword, around.format(name=name), confidence, False))
     return [Signature(rank, *rule) for rank, rule in enumerate(rules)]

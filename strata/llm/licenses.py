@@ -60,7 +60,7 @@ def scan_licenses(df: DataFrame, rules: Sequence[Signature] | None = None, text:
     words = F.col("_words")
 
     keywords = F.array(*[F.lit(k) for k in sorted({rule.keyword for rule in rules})])
-    present = F.filter(keywords, lambda k: F.contains(words, F.concat(F.lit(" "), k, F.lit(" "))))
+    present = F.filter(keywords, lambda k: F.contains(words, k))
     tried = F.filter(_array(rules), lambda rule: F.array_contains(F.col("_present"), rule["keyword"]))
     found = F.array_sort(F.flatten(F.transform(tried, lambda rule: _matches(words, rule))))
     hinted = F.lit(False)

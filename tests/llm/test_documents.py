@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from strata.llm import licenses, order_minhash, quality, simhash, toxicity, vectors, warc
+from strata.llm import license_signatures, licenses, order_minhash, quality, simhash, toxicity, vectors, warc
 from strata.llm.components import components
 from strata.llm.files import new_folder
 
@@ -95,6 +95,42 @@ def test_licenses(spark):
     assert rows[5].labels == ["gpl-3", "mit"] and rows[5].score == 1.0 and rows[1].score == 0.0
 
 
+def spellings(pattern):
+    """All texts that a pattern of literals, [..], (?:..|..) and ? matches."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()])(\?)", pattern)
+    if not group:
+        return {pattern}
+    inner, some, chars, any_char, char, maybe = group.groups()
+    choices = inner.split("|") if inner is not None else expand(chars) if chars else [char]
+    choices = [*choices, *([""] if some or any_char or maybe else [])]
+    return {text for c in choices for text in spellings(pattern[: group.start()] + c + pattern[group.end() :])}
+
+
+def expand(chars):
+    """The characters of a class such as sc or 1-4."""
+    return re.sub("(.)-(.)", lambda m: "".join(map(chr, range(ord(m[1]), ord(m[2]) + 1))), chars)
+
+
+def test_every_spelling_of_a_licence_holds_its_keyword():
+    for keyword, name in license_signatures.NAMES.values():
+        found = spellings(name)
+        assert all(re.fullmatch(name, text) and keyword in f" {text} " for text in found), name
+    assert "gnu general public license version 3" in spellings(license_signatures.NAMES["gpl-3"][1])
+
+
+def test_spellings_of_licences(spark):
+    texts = {
+        "Licensed under the General Public License, version 3": ["gpl-3"],
+        "FreeBSD license": ["bsd-2-clause"],
+        "Zero clause BSD license": ["0bsd"],
+        "licensed under the Creative Commons Attribution-Share Alike 3.0": ["cc-by-sa"],
+        "licensed under the Creative Commons Attribution-Non-Commercial": ["cc-by-nc"],
+        "AGPLv3, see the license": ["agpl-3"],
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame([(t, t) for t in texts], "own string, text string")).collect()
+    assert {r.own: r.labels for r in rows} == texts
+
+
 def test_order_minhash_follows_edits():
     words = [f"word{i}" for i in range(400)]
     text = " ".join(words)
