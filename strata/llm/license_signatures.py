@@ -77,8 +77,10 @@ SAME = {
     "lgpl-short": "lgpl",
 }
 
-#: A name by itself says enough if it has a version.
-VERSIONED = "{name}"
+#: A name by itself says enough if it ends with its version.
+VERSIONED = "{name}(?<=[0-9]c?)"
+#: Some names are telling without their version, in a text that speaks of licences.
+BARE = "{name}"
 #: (Confidence, pattern around the name), most telling first.
 PHRASINGS = [
     (1.0, "spdx licen[sc]e identifier {name}"),
@@ -89,6 +91,7 @@ PHRASINGS = [
     (0.6, "(?:see|read) the {name} licen[sc]e"),
     (0.5, "{name} licen[sc]e"),
     (0.5, VERSIONED),
+    (0.5, BARE),
 ]
 
 #: Phrases that count wherever they stand: their keywords and labels.
@@ -97,13 +100,15 @@ PHRASES = {
     "apache license version 2": ("apache", "apache-2"),
     "cc by nc": ("cc by", "cc-by-nc"),
 }
-#: A text without any of these parts speaks of no licence and isn't searched.
+#: A text without any of these parts speaks of no licence: all that it can hold is a name with
+#: its version. Each phrase, and each phrasing but ``VERSIONED`` and ``BARE``, has one of them.
 HINTS = ("licen", "under ", "subject to ", "cc by nc")
 
 
 @dataclass(frozen=True)
 class Signature:
-    """A rule. Of detections in the same place, that of lowest ``rank`` stays."""
+    """A rule. Of detections in the same place, that of lowest ``rank`` stays. One that is
+    ``hinted`` is tried only on texts with one of ``HINTS``."""
 
     rank: int
     label: str
@@ -111,14 +116,15 @@ class Signature:
     pattern: str
     confidence: float
     phrase: bool = False
+    hinted: bool = False
 
 
 def signatures() -> list[Signature]:
     """All rules in their order: fixed phrases, then phrasings from telling to vague."""
-    rules = [(label, keyword, phrase, 0.9, True) for phrase, (keyword, label) in PHRASES.items()]
+    rules = [(label, keyword, phrase, 0.9, True, True) for phrase, (keyword, label) in PHRASES.items()]
     for confidence, around in PHRASINGS:
         for label, (keyword, name) in NAMES.items():
             label = SAME.get(label, label)
-            if around != VERSIONED or label[-1].isdigit():
-                rules.append((label, keyword, around.format(name=name), confidence, False))
+            if around not in (VERSIONED, BARE) or label[-1].isdigit():
+                rules.append((label, keyword, around.format(name=name), confidence, False, around != VERSIONED))
     return [Signature(rank, *rule) for rank, rule in enumerate(rules)]

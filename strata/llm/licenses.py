@@ -40,7 +40,7 @@ def _matches(words: Column, rule: Column) -> Column:
 
 
 def _array(rules: Sequence[Signature]) -> Column:
-    fields = ("rank", "label", "keyword", "pattern", "confidence", "phrase")
+    fields = ("rank", "label", "keyword", "pattern", "confidence", "phrase", "hinted")
     return F.array(*[F.struct(*[F.lit(getattr(rule, f)).alias(f) for f in fields]) for rule in rules])
 
 
@@ -59,9 +59,13 @@ def scan_licenses(df: DataFrame, rules: Sequence[Signature] | None = None, text:
     kept = kept.withColumn("_words", F.regexp_replace(spaced, BETWEEN_WORDS, " ")).drop("_text")
     words = F.col("_words")
 
-    keywords = F.array(*[F.lit(k) for k in sorted({rule.keyword for rule in rules})])
-    present = F.filter(keywords, lambda k: F.contains(words, k))
-    tried = F.filter(_array(rules), lambda rule: F.array_contains(F.col("_present"), rule["keyword"]))
+    def present(some: Sequence[Signature]) -> Column:
+        keywords = F.array(*[F.lit(k) for k in sorted({rule.keyword for rule in some})]).cast("array<string>")
+        return F.filter(keywords, lambda k: F.contains(words, k))
+
+    tried = F.filter(
+        _array(rules), lambda rule: (F.col("_hinted") | ~rule["hinted"]) & F.array_contains(F.col("_present"), rule["keyword"])
+    )
     found = F.array_sort(F.flatten(F.transform(tried, lambda rule: _matches(words, rule))))
     hinted = F.lit(False)
     for hint in HINTS:
@@ -70,11 +74,12 @@ def scan_licenses(df: DataFrame, rules: Sequence[Signature] | None = None, text:
         *[c for c in kept.columns if c != "_words"],
         "_words",
         F.greatest(F.length("_words") - F.length(F.replace(words, F.lit(" "), F.lit(""))) - 1, F.lit(0)).cast("long").alias("n_words"),
-        F.when(hinted, present).alias("_present"),
+        hinted.alias("_hinted"),
+        F.when(hinted, present(rules)).otherwise(present([rule for rule in rules if not rule.hinted])).alias("_present"),
     )
     kept = kept.withColumn(
         "detections", F.when(F.size("_present") > 0, found.cast(_FOUND)).otherwise(F.array().cast(_FOUND))
-    ).drop("_words", "_present")
+    ).drop("_words", "_hinted", "_present")
 
     def resolve(state: Column, one: Column) -> Column:
         """In order of place, a detection that ends no later than an earlier one lies in it."""

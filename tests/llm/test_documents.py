@@ -126,6 +126,14 @@ def test_spellings_of_licences(spark):
         "licensed under the Creative Commons Attribution-Share Alike 3.0": ["cc-by-sa"],
         "licensed under the Creative Commons Attribution-Non-Commercial": ["cc-by-nc"],
         "AGPLv3, see the license": ["agpl-3"],
+        "Released as Apache 2.0": ["apache-2"],
+        "CC0 1.0": ["cc0"],
+        "EUPL 1.2": ["eupl-1.2"],
+        "CDDL 1.0": ["cddl-1"],
+        "ODbL 1.0": ["odbl-1"],
+        "AGPLv3": ["agpl-3"],
+        "From OSL to Illinois, mit Apache": [],
+        "License: EUPL": ["eupl-1.2"],
     }
     rows = licenses.scan_licenses(spark.createDataFrame([(t, t) for t in texts], "own string, text string")).collect()
     assert {r.own: r.labels for r in rows} == texts
