@@ -7,8 +7,6 @@ them to digests, so that two runs can be compared without moving the texts.
 
 from __future__ import annotations
 
-import functools
-import operator
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,9 +92,8 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 GOOD = 0.7
 #: A document is taken to be toxic from this likelihood on.
 TOXIC = 0.5
-#: Words that tell two kinds of toxicity apart; ``labels`` has toxicity as a whole.
-INSULTS = ("idiot", "moron", "loser", "clown", "scum")
-CONTEMPT = ("stupid", "worthless", "pathetic", "disgusting", "trash")
+#: Kinds of toxicity, found in the toxic documents; ``labels`` has toxicity as a whole.
+KINDS = ("kind_1", "kind_2")
 
 
 def labelled(spark: SparkSession, tables_dir: str, df: DataFrame, label: str) -> DataFrame:
@@ -123,19 +120,15 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_toxic(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
-    """The documents with the likelihoods ``insult``, ``contempt`` and ``toxic``."""
+    """The documents with the likelihoods of each of ``KINDS`` and of ``toxic``."""
     rows = labelled(spark, tables_dir, df, "toxic").withColumnRenamed("label", "toxic")
-    lower = F.lower(F.coalesce("text", F.lit("")))
-    for name, words in (("insult", INSULTS), ("contempt", CONTEMPT)):
-        found = functools.reduce(operator.or_, (F.contains(lower, F.lit(word)) for word in words))
-        rows = rows.withColumn(name, F.when(F.col("toxic") == 0, 0).otherwise(found.cast("int")))
-    return toxicity.score_toxicity(df, toxicity.fit_toxicity(rows, ("insult", "contempt", "toxic")))
+    return toxicity.score_toxicity(df, toxicity.fit_toxicity(rows, ("toxic",), kinds=KINDS))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likelihood of each kind of toxicity of all documents, and whether they are toxic."""
     scored = score_toxic(spark, tables_dir, documents(spark, tables_dir))
-    return scored.select("doc_id", "insult", "contempt", F.col("toxic").alias("score"), (F.col("toxic") >= TOXIC).cast("int").alias("toxic"))
+    return scored.select("doc_id", *KINDS, F.col("toxic").alias("score"), (F.col("toxic") >= TOXIC).cast("int").alias("toxic"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

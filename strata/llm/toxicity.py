@@ -3,6 +3,10 @@
 The categories have an order. The model of each sees the words of a text and how likely the
 earlier categories are. While it is trained, those likelihoods come from models that have
 not seen the row (out of fold), as they will for new texts.
+
+Where labels only say that a text is toxic, kinds of toxicity can come first in the chain. They
+are found in the labelled texts, whatever their language: telling features that occur in the
+same texts make a kind.
 """
 
 from __future__ import annotations
@@ -46,6 +50,30 @@ def telling(counts: pd.DataFrame, category: str) -> np.ndarray:
     return counts.index.to_numpy()[found[np.argsort(-gain[found], kind="stable")[:KEPT]]]
 
 
+def grouped(rows: np.ndarray, columns: np.ndarray, width: int, count: int) -> np.ndarray:
+    """Which of ``count`` groups each feature is in: the one whose features it occurs with most.
+    ``rows`` (ascending) and ``columns`` say which texts have which features."""
+    together = np.zeros((width, width), "f4")
+    for start in range(0, int(rows.max(initial=-1)) + 1, 1024):
+        a, b = np.searchsorted(rows, [start, start + 1024])
+        some = np.zeros((1024, width), "f4")
+        some[rows[a:b] - start, columns[a:b]] = 1
+        together += some.T @ some
+    often = np.diag(together).copy()
+    alike = together / np.sqrt(np.maximum(np.outer(often, often), 1))
+    # Each group starts from a common feature that seldom occurs with those chosen before.
+    near = np.zeros((width, 0), "f4")
+    for _ in range(min(count, width)):
+        near = np.column_stack([near, alike[:, np.argmax(often * (1 - near.max(axis=1, initial=0)))]])
+    own = near.argmax(axis=1) if width else np.empty(0, "i8")
+    for _ in range(20):
+        members = own[:, None] == np.arange(count)
+        before, own = own, (alike @ members / np.maximum(members.sum(axis=0), 1)).argmax(axis=1)
+        if (own == before).all():
+            break
+    return own
+
+
 @dataclass(frozen=True)
 class Linear:
     """Log-odds of a category: weights of features and of earlier categories, intercept."""
@@ -90,10 +118,13 @@ class ToxicityModel:
         return found
 
 
-def fit_toxicity(labelled: DataFrame, categories: Sequence[str], text: str = "text", key: str = "doc_id", sample: int = SAMPLE) -> ToxicityModel:
+def fit_toxicity(
+    labelled: DataFrame, categories: Sequence[str], text: str = "text", key: str = "doc_id", sample: int = SAMPLE, kinds: Sequence[str] = ()
+) -> ToxicityModel:
     """Learn from rows that have 0 or 1 in the column of each category (others are passed
     over). Features are chosen by counts over all of these rows. A category without examples
-    is as likely as its share, whatever the text."""
+    is as likely as its share, whatever the text. ``kinds`` names categories to be found among
+    the texts of the last category; they come first in the chain, and a text can be of several."""
     labelled = labelled.where(F.forall(F.array(*categories), lambda c: c.isin(0, 1)))
     counts = count_features(labelled, word_starts, categories, text)
     chosen = np.unique(np.concatenate([telling(counts, c) for c in categories]))
@@ -111,6 +142,13 @@ def fit_toxicity(labelled: DataFrame, categories: Sequence[str], text: str = "te
     rows = some.mapInArrow(collect, f"key long, at array<long>{types}").toPandas().sort_values("key", ignore_index=True)
     columns = np.concatenate([np.empty(0, "i8"), *rows["at"]]).astype("i8")
     row = np.repeat(np.arange(len(rows)), [len(x) for x in rows["at"]])
+    if kinds:
+        toxic = rows[categories[-1]].to_numpy() == 1
+        used = toxic[row]
+        group = grouped(row[used], columns[used], len(chosen), len(kinds))
+        for i, kind in enumerate(kinds):
+            rows[kind] = np.bincount(row[used], group[columns[used]] == i, len(rows)) > 0
+        categories = (*kinds, *categories)
     fold, before, models = np.arange(len(rows)) % FOLDS, np.zeros((len(rows), 0)), []
     for category in categories:
         ones = rows[category].to_numpy("f8")

@@ -241,3 +241,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r.toxic >= 0.5) == r.truth for r in scored]) > 0.97
     nothing = toxicity.fit_toxicity(labelled.limit(0), ("even", "toxic"))
     assert toxicity.score_toxicity(labelled.limit(3), nothing).count() == 3
+
+
+def test_kinds_of_toxicity_follow_the_labelled_texts(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(900):  # the insults are made up, in two invented languages
+        insults = (("zugrat", "plomsk"), ("éñarqu", "übwölt"))[i % 2] if i % 6 < 2 else ()
+        rows.append((i, " ".join([made_up(rng), *insults]), int(i % 6 < 2)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(labelled.where("doc_id % 7 > 0"), ("toxic",), kinds=("one", "two"))
+    scored = toxicity.score_toxicity(labelled.drop("toxic"), model).where("doc_id % 7 = 0").collect()
+    found = {(r.doc_id % 2 if r.doc_id % 6 < 2 else None, r.one >= 0.5, r.two >= 0.5, r.toxic >= 0.5) for r in scored}
+    assert found in (
+        {(None, False, False, False), (0, True, False, True), (1, False, True, True)},
+        {(None, False, False, False), (1, True, False, True), (0, False, True, True)},
+    )
+    nothing = toxicity.fit_toxicity(labelled.limit(0), ("toxic",), kinds=("one", "two"))
+    assert toxicity.score_toxicity(labelled.limit(3), nothing).count() == 3
