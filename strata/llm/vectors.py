@@ -4,7 +4,8 @@ Every vector is filed in the list of its nearest centroid, with what is left of
 subspaces. A vector is compared with the lists of its ``PROBES`` nearest centroids: a table
 of distances to all code words gives the distance to each coded vector, and a coded vector is
 passed over only if its coding error can't make up the difference. The rest are compared
-exactly. Long lists are dealt into blocks, so no task holds a whole one.
+exactly. Long lists are dealt into blocks, so no task holds a whole one. A link counts for both
+vectors, also if only one of them looks into the other's list.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from strata.session import ensure_checkpoint_dir
 SAMPLE = 16_384
 #: Vectors in a list, about, while there are at most ``LISTS`` of them.
 LIST, LISTS = 200, 1024
-PROBES, SUBSPACES, WORDS = 8, 8, 128
+PROBES, SUBSPACES, WORDS = 24, 8, 128
 #: Filed vectors and compared vectors in one task.
 FILED, ASKING = 4096, 16_384
 
@@ -104,6 +105,10 @@ def _comparing(quantiser: Quantiser, similarity: float):
         x, q = np.stack(filed["unit"].to_numpy()), np.stack(asking["unit"].to_numpy())
         codes, error = quantiser.encode(x - centre)
         ids, copies, asked = filed["id"].to_numpy(), filed["copies"].to_numpy(), asking["id"].to_numpy()
+        homes = np.array([lists[0] for lists in asking["lists"]])
+        asks_back = np.zeros((len(x), len(quantiser.lists)), bool)
+        for i, lists in enumerate(filed["lists"]):
+            asks_back[i, lists] = True
         a, b = [], []
         for i in range(0, len(q), 512):
             near = quantiser.distances(q[i : i + 512] - centre, codes) <= (reach + error) ** 2
@@ -116,11 +121,12 @@ def _comparing(quantiser: Quantiser, similarity: float):
         a, b = a[unequal], b[unequal]
         if not len(a):
             return nothing
-        links = np.bincount(a, copies[b], len(q)).astype("i8")
         nodes, place = np.unique(np.concatenate([asked[a], ids[b]]), return_inverse=True)
         other = nodes[joined(place[: len(a)], place[len(a) :], len(nodes))]
-        own = pd.Series(links, asked).reindex(nodes, fill_value=0).to_numpy()
-        return pd.DataFrame({"id": nodes, "links": own, "other": other})
+        links = np.bincount(place[: len(a)], copies[b], len(nodes))
+        alone = ~asks_back[b, homes[a]]
+        links += np.bincount(place[len(a) :][alone], asking["copies"].to_numpy()[a[alone]], len(nodes))
+        return pd.DataFrame({"id": nodes, "links": links.astype("i8"), "other": other})
 
     return compare
 
@@ -166,7 +172,8 @@ def near_duplicates(df: DataFrame, similarity: float = 0.95, key: str = "vec_id"
 
     def deal(lists, own, other, asks):
         """To its own block of a list, once for each block of the other side."""
-        one = filed.select("id", "copies", "unit", F.explode(lists).alias("list"))
+        known = F.slice("lists", 1, 1) if asks else F.col("lists")
+        one = filed.select("id", "copies", "unit", known.alias("lists"), F.explode(lists).alias("list"))
         mine = F.pmod(F.xxhash64("id"), F.get(own, F.col("list").cast("int"))).cast("int")
         count = F.get(other, F.col("list").cast("int"))
         theirs = F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))

@@ -7,6 +7,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -211,6 +212,17 @@ def test_near_duplicate_vectors(spark):
     assert vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_link_counts_for_both_vectors():
+    """Vector 1 looks into the list of 2 and 3; of these, only 3 looks into the list of 1."""
+    lists, words = np.array([[1.0, 0.0], [0.8, 0.6]]), np.zeros((1, 2))
+    compare = vectors._comparing(vectors.Quantiser(lists, (slice(0, 2),), (words,)), 0.9)
+    unit = [np.array([1.0, 0.0]), np.array([0.96, 0.28]), np.array([0.96, -0.28])]
+    rows = [(1, 5, unit[0], [0], 1, True), (2, 7, unit[1], [1], 1, False), (3, 9, unit[2], [1, 0], 1, False)]
+    found = compare(pd.DataFrame(rows, columns=["id", "copies", "unit", "lists", "list", "asks"]))
+    assert dict(zip(found["id"], found["links"], strict=True)) == {1: 16, 2: 5, 3: 0}
+    assert set(found["other"]) == {1}
+
+
 def made_up(rng, good=True, toxic=False):
     """A text of made-up words; a toxic one holds an inflected word of a made-up insult."""
     words = ["".join(rng.choice(list("aeioubdgklmnprst"), rng.integers(2, 9))) for _ in range(rng.integers(5, 60))]
