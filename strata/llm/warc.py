@@ -9,6 +9,7 @@ before is a revisit record that refers to the first.
 from __future__ import annotations
 
 import base64
+import hashlib
 import struct
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -50,20 +51,26 @@ def record(page: int, url: str, date: str, payload: bytes, digest: str, first: i
 
 
 def parse(data: bytes, at: int = 0) -> tuple[dict, int]:
-    """The record at an offset of a frame, and the offset of the next one."""
+    """The record at an offset of a frame, and the offset of the next one. Size and digest are
+    those of the payload as it is stored; a revisit has only what its headers say."""
     body = data.index(b"\r\n\r\n", at) + 4
     head = dict(line.split(": ", 1) for line in data[at : body - 4].decode().split("\r\n")[1:])
     end = body + int(head["Content-Length"])
     start = data.index(b"\r\n\r\n", body) + 4
     http = dict(line.split(": ", 1) for line in data[body : start - 4].decode().split("\r\n")[1:])
     refers = head.get("WARC-Refers-To")
+    payload = data[start:end] if refers is None else None
+    if payload is None:
+        size, digest = int(http["Content-Length"]), head["WARC-Payload-Digest"].removeprefix("sha1:")
+    else:
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
     found = {
         "page_id": int(head["WARC-Record-ID"][10:-1]),
         "url": head["WARC-Target-URI"],
         "record_type": head["WARC-Type"],
-        "payload": data[start:end] if refers is None else None,
-        "payload_bytes": int(http["Content-Length"]),
-        "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload": payload,
+        "payload_bytes": size,
+        "payload_digest": digest,
         "refers_to": int(refers[10:-1]) if refers else None,
     }
     return found, end + 4

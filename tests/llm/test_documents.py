@@ -191,6 +191,14 @@ def test_archives_come_back(spark):
     assert warc.read_archives(spark, folder).count() == 0
 
 
+def test_a_damaged_payload_has_another_digest():
+    digest = base64.b32encode(hashlib.sha1(b"<p>whole</p>").digest()).decode()
+    whole = warc.record(1, "http://x/1", "2024-01-01T00:00:00Z", b"<p>whole</p>", digest, None)
+    assert warc.parse(whole)[0]["payload_digest"] == digest
+    damaged = whole.replace(b"whole", b"whale")  # damaged on purpose for this test
+    assert warc.parse(damaged)[0]["payload_digest"] == base64.b32encode(hashlib.sha1(b"<p>whale</p>").digest()).decode()
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(500, 24))
