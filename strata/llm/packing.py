@@ -111,20 +111,26 @@ def pack(pieces: DataFrame, capacity: int, group: int = GROUP) -> DataFrame:
     ensure_checkpoint_dir(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     rest, placed, level, before, packed = pieces.select("_row", "length"), [], 0, float("inf"), None
-    while count := rest.count():
-        if 2 * count > before:  # little is gained by now: what was given up stays as packed
-            placed.append(packed.where("again"))
-            break
+    count = rest.count()
+    while count:
         groups = -(-count // group)
-        last = groups == 1
-
         dealt = rest.withColumn("_group", F.pmod(F.xxhash64("_row", F.lit(level)), F.lit(groups)))
-        packed = dealt.groupBy("_group").applyInPandas(
-            _placing(capacity, level, last), "_row long, length long, sequence_id long, offset long, again boolean"
+        tried = dealt.groupBy("_group").applyInPandas(
+            _placing(capacity, level, groups == 1), "_row long, length long, sequence_id long, offset long, again boolean"
         )
-        packed = packed.checkpoint()
+        tried = tried.checkpoint()
+        sums = tried.groupBy("again").agg(F.count("*").alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences")).collect()
+        saved = before - sum(r.sequences for r in sums)
+        if saved < 0:  # these pieces were better off as packed before
+            placed.append(packed.where("again"))
+            break
+        packed = tried
+        if 1000 * saved < before < float("inf"):  # little is gained by now
+            placed.append(packed)
+            break
         placed.append(packed.where("NOT again"))
-        rest, level, before = packed.where("again").select("_row", "length"), level + 1, count
+        count, before = next(((r.pieces, r.sequences) for r in sums if r.again), (0, 0))
+        rest, level = packed.where("again").select("_row", "length"), level + 1
     if not placed:
         return pieces.drop("_row").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     found = placed[0]

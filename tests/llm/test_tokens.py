@@ -159,3 +159,10 @@ def test_groups_exchange_pieces_until_few_sequences_have_gaps(spark):
     placed = packing.pack(pieces, 1000, group=300)
     assert placed.count() == 3000
     assert placed.select("sequence_id").distinct().count() <= packing.lower_bound(np.array(lengths), 1000) + 3
+
+
+def test_groups_that_all_miss_their_bound_exchange_pieces(spark):
+    lengths = np.random.default_rng(5).integers(200, 600, 600).tolist()
+    placed = packing.pack(spark.createDataFrame([(n,) for n in lengths], "length long").coalesce(1), 1000, group=20)
+    assert placed.count() == 600
+    assert placed.select("sequence_id").distinct().count() <= packing.lower_bound(np.array(lengths), 1000) + 17
