@@ -1,4 +1,4 @@
-"""Runnable jobs over the tables documents, embeddings, pages and labels.
+"""Runnable jobs over the tables documents, embeddings, pages, labels and conversations.
 
 Each function takes ``(spark, tables_dir)`` and returns one DataFrame with a row for each
 input row or piece. Texts, ids and files are the operators' own results; the jobs reduce
@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, licenses, order_minhash, packing, quality, simhash, token_files, toxicity, vectors, warc
+from strata.llm import (
+    bpe,
+    centroids,
+    chat,
+    licenses,
+    order_minhash,
+    packing,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+    vectors,
+    warc,
+)
 from strata.llm.files import new_folder
 from strata.sources.tables import table_path
 
@@ -155,3 +168,23 @@ def fingerprinted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 16 centroids of all vectors, with the distances' sums."""
+    found = centroids.cluster(spark.read.parquet(table_path(tables_dir, "embeddings")), clusters=16, rounds=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format conversations and return what can be read back from the text, as digests."""
+    said = F.transform("turns", lambda one: F.concat(one["role"], F.lit("\n"), one["text"], F.lit("\n")))
+    return chat.read_conversations(chat.format_conversations(conversations)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
