@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from strata.llm.columns import texts
 from strata.llm.files import read_files, write_files
 from strata.llm.words import library_encoder
+from strata.session import ensure_checkpoint_dir
 
 END = b"PFOR"
 #: Ids in a block; a multiple of 8.
@@ -29,7 +30,9 @@ BLOCK = 4096
 #: Share of a block's ids that its bit width has to fit.
 FITTING = 0.97
 #: Ids after which a file is closed.
-FILE_IDS = 4_000_000
+FILE_IDS = 2_000_000
+#: Files up to which their starts are sent to every task; beyond, ids are shuffled to them.
+FEW_FILES = 100_000
 _HEAD = np.dtype([("minimum", "<u4"), ("count", "<u2"), ("exceptions", "<u2"), ("width", "<u2")])
 
 
@@ -142,6 +145,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, k
 def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
     """The documents of a folder of token files: ``key``, ``start`` (ids of all documents
     before it, over all files) and ``ids`` (binary, little-endian unsigned 32 bit)."""
+    ensure_checkpoint_dir(spark)
     files = read_files(spark, folder)
 
     def heads(batches):
@@ -165,9 +169,16 @@ def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFr
                     columns = {"path": [path] * len(own), "key": file.keys[i : i + 1000], "within": starts}
                     yield pa.record_batch(columns | {"ids": pa.array(own, pa.binary())})
 
-    # One short row for each file, so a single ordered sum suffices.
+    # A file's ids start where those of all files before it end. Files are numbered by their
+    # first keys in sorted partitions, so that only one sum for each partition meets in one task.
     index = files.mapInArrow(heads, "path string, first long, last long, n_ids long")
-    before = Window.orderBy("first", "last", "path").rowsBetween(Window.unboundedPreceding, -1)
-    index = index.select("path", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    found = files.mapInArrow(documents, "path string, key long, within long, ids binary").join(F.broadcast(index), "path")
+    ordered = index.repartitionByRange("first", "last", "path").withColumn("part", F.spark_partition_id()).checkpoint()
+    own = Window.partitionBy("part").orderBy("first", "last", "path").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+    parts = parts.select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("earlier"))
+    index = ordered.withColumn("own", F.coalesce(F.sum("n_ids").over(own), F.lit(0))).join(parts, "part")
+    found = files.mapInArrow(documents, "path string, key long, within long, ids binary")
+    index = index.selectExpr("path", "earlier + own AS before")
+    found = found.join(F.broadcast(index) if ordered.count() <= FEW_FILES else index, "path")
     return found.select(F.col("key").alias(key), (F.col("before") + F.col("within")).alias("start"), "ids")

@@ -27,7 +27,7 @@ class WordEncoder:
     """Encodes texts by ``encode``, which maps a string to its ids, and remembers up to
     about ``limit`` words. Ids are bytes: little-endian, unsigned, 32 bit."""
 
-    def __init__(self, encode: Callable[[str], list[int]], limit: int = 800_000):
+    def __init__(self, encode: Callable[[str], list[int]], limit: int = 400_000):
         self._encode, self._limit, self._known = encode, limit, {}
         self._mark = encode(" " + MARK)
 

@@ -110,7 +110,9 @@ def test_any_range_of_a_file_can_be_read():
         assert (file.read(a, b) == ids[a:b]).all()
 
 
-def test_token_files_hold_all_documents_in_order(spark, folder):
+@pytest.mark.parametrize("few", [0, 100])
+def test_token_files_hold_all_documents_in_order(spark, folder, monkeypatch, few):
+    monkeypatch.setattr(token_files, "FEW_FILES", few)
     path, out = os.path.join(folder, "byte_bpe_50k.json"), new_folder(spark, "tokens")
     token_files.write_tokens(table(spark), out, path, 0)
     rows = sorted(token_files.read_tokens(spark, out).collect())
