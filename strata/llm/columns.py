@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -33,3 +35,14 @@ def lists_from_bytes(values: list[bytes]) -> pa.Array:
         offsets.append(offsets[-1] + len(value) // 4)
     flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, ids])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
+
+
+def numbered(df: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` under their names and all others under numbers, so that a column
+    which is added can't clash with them."""
+    return df.select(*used, *[F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(df.columns) if c not in used])
+
+
+def named(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """Undo ``numbered`` for a frame that had these ``columns``; added ones are dropped."""
+    return df.select(*[F.col(c if c in used else f"column_{i}").alias(c) for i, c in enumerate(columns)])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
@@ -26,7 +26,9 @@ from strata.llm import (
     vectors,
     warc,
 )
+from strata.llm.features import sample_rows
 from strata.llm.files import new_folder
+from strata.session import ensure_checkpoint_dir
 from strata.sources.tables import table_path
 
 #: Tokens in a training sequence.
@@ -109,10 +111,21 @@ TOXIC = 0.5
 KINDS = ("kind_1", "kind_2")
 
 
-def labelled(spark: SparkSession, tables_dir: str, df: DataFrame, label: str) -> DataFrame:
-    """The given documents that have a label: doc_id, text, label."""
+#: Labelled documents that a classifier learns from, at most about.
+LEARNED = 20_000
+
+
+def labelled(spark: SparkSession, tables_dir: str, df: DataFrame, label: str, where: Column | None = None) -> DataFrame:
+    """Those of the given documents that a classifier learns from: doc_id, text, label.
+
+    They are chosen by a hash of their id from the labels alone (``where`` filters these), so
+    their ids are few enough to send to every task, and no other text is moved.
+    """
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", F.col(label).alias("label"))
-    return df.select("doc_id", "text").join(labels.where("label IS NOT NULL"), "doc_id")
+    labels = labels.where(F.col("label").isNotNull() & (F.lit(True) if where is None else where))
+    ensure_checkpoint_dir(spark)
+    found = df.select("doc_id", "text").join(F.broadcast(sample_rows(labels, LEARNED)), "doc_id")
+    return found.repartition(8, "doc_id").checkpoint()
 
 
 def held_out(key: str = "doc_id"):
@@ -122,7 +135,7 @@ def held_out(key: str = "doc_id"):
 
 def score_good(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
     """The documents with their quality ``score``, learned from those that are labelled."""
-    training = labelled(spark, tables_dir, df, "quality").where(~held_out())
+    training = labelled(spark, tables_dir, df, "quality", ~held_out())
     return quality.score_quality(df, quality.fit_quality(training))
 
 
@@ -139,7 +152,12 @@ def score_toxic(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFram
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Likelihood of each kind of toxicity of all documents, and whether they are toxic."""
+    """Likelihood of each kind of toxicity of all documents, and whether they are toxic.
+
+    Labels say only that a document is toxic. The kinds that come first in the chain are found
+    by which telling words occur together, and may follow languages rather than, say, insults
+    and threats.
+    """
     scored = score_toxic(spark, tables_dir, documents(spark, tables_dir))
     return scored.select("doc_id", *KINDS, F.col("toxic").alias("score"), (F.col("toxic") >= TOXIC).cast("int").alias("toxic"))
 
