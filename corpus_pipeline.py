@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import jobs, simhash
+from strata.llm.columns import named, numbered
 from strata.llm.files import new_folder
 from strata.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    scored = jobs.score_toxic(spark, sf_dir, docs)
-    return scored.where(F.col("toxic") < jobs.TOXIC).select(*docs.columns)
+    scored = jobs.score_toxic(spark, sf_dir, numbered(docs, "doc_id", "text"))
+    return named(scored.where(F.col("toxic") < jobs.TOXIC), docs.columns, "doc_id", "text")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of good quality."""
-    scored = jobs.score_good(spark, sf_dir, docs)
-    return scored.where(F.col("score") >= jobs.GOOD).select(*docs.columns)
+    scored = jobs.score_good(spark, sf_dir, numbered(docs, "doc_id", "text"))
+    return named(scored.where(F.col("score") >= jobs.GOOD), docs.columns, "doc_id", "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
