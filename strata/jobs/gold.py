@@ -24,7 +24,7 @@ def _star(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, Da
     re-partitions those rows instead of deduplicating the source twice.
     """
     ensure_checkpoint_dir(spark)
-    trusted = trusted_films(spark, tables_dir).checkpoint(eager=True)
+    trusted = trusted_films(spark, tables_dir).select(*plan.COLUMNS).checkpoint(eager=True)
     dims = {
         "dim_film": plan.dim_film(trusted),
         "dim_rating": plan.dim_rating(trusted),
@@ -163,3 +163,9 @@ def mart_gate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rental_rates_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trusted films per length and rental rate: what ``films_by_length`` lists, as counts."""
     return plan.rental_rates_by_length(_histogram(spark, tables_dir), plan.WEIGHT)
+
+
+def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage and rankings in reading order, each row with its position."""
+    ensure_checkpoint_dir(spark)
+    return plan.ordered_report(_histogram(spark, tables_dir).checkpoint(), plan.WEIGHT)

@@ -18,11 +18,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.jobs.inputs import checked_film_source, film_feed
+from strata.jobs.inputs import film_feed, film_source, film_versions
 from strata.operators import checks
 from strata.plans import film as spec
-from strata.plans import gold
+from strata.plans import gold, versions
 from strata.plans.feed import bronze_feed, build_feed_silver
 from strata.plans.silver import build_silver, extract, gate_report, rejected_rows, trusted_films
 from strata.session import ensure_checkpoint_dir, shared_dir
@@ -86,9 +87,25 @@ def publish_feed(spark: SparkSession, feed: DataFrame, lake: Lake, at: datetime
     return [(spec.BRONZE_FEED, landed), (spec.SILVER_FEED, _publish_gated(spark, lake, silver, spec.SILVER_FEED))]
 
 
+def publish_history(spark: SparkSession, films: DataFrame, lake: Lake) -> int:
+    """Publish every version of each film, unless there is none or a film has no current one
+    or several."""
+    staged = lake.stage(versions.film_history(films), spec.SILVER_HISTORY)
+    written = spark.read.parquet(staged.folder)
+    ended = checks.never("one_current_row", F.col("current") != 1)
+    current = written.groupBy("film_id").agg(F.count_if("is_current").alias("current"))
+    checks.require(checks.gate_report(current, [checks.not_empty(), ended]), spec.SILVER_HISTORY)
+    return lake.publish(spark, staged)
+
+
+def publish_catalogue(spark: SparkSession, films: DataFrame, feed: DataFrame, lake: Lake) -> int:
+    """Merge both sources by newest row and publish the table if it passes silver's gate."""
+    return _publish_gated(spark, lake, versions.merged_catalogue(films, feed), spec.SILVER_CATALOGUE)
+
+
 def _trusted_and_histogram(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(spark)
-    trusted = trusted_films(lake.read(spark, spec.SILVER_FILM)).persist()
+    trusted = trusted_films(lake.read(spark, spec.SILVER_FILM)).select(*gold.COLUMNS).persist()
     return trusted, gold.histogram(trusted).checkpoint(eager=True)
 
 
@@ -168,7 +185,7 @@ def scratch_lake(spark: SparkSession, environment: str = "dev") -> Lake:
 
 def _lake_with_silver(spark: SparkSession, tables_dir: str, at: datetime) -> Lake:
     lake = scratch_lake(spark)
-    publish_bronze(checked_film_source(spark, tables_dir), lake)
+    publish_bronze(film_source(spark, tables_dir), lake)
     publish_silver(spark, lake, at)
     return lake
 
@@ -197,10 +214,24 @@ def refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full run from the film table to all 22 published tables in a fresh lake."""
     lake = scratch_lake(spark)
-    return manifest_frame(spark, refresh_everything(spark, checked_film_source(spark, tables_dir), lake))
+    return manifest_frame(spark, refresh_everything(spark, film_source(spark, tables_dir), lake))
 
 
 def refresh_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full run of the text feed in a fresh lake: bronze, then gated silver."""
     feed = film_feed(spark, tables_dir)
     return manifest_frame(spark, publish_feed(spark, feed, scratch_lake(spark)))
+
+
+def film_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each film with its time span, as published in a fresh lake."""
+    lake = scratch_lake(spark)
+    publish_history(spark, film_versions(spark, tables_dir), lake)
+    return lake.read(spark, spec.SILVER_HISTORY)
+
+
+def merged_film_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest row of each film from both sources, as published in a fresh lake."""
+    lake = scratch_lake(spark)
+    publish_catalogue(spark, film_versions(spark, tables_dir), film_feed(spark, tables_dir), lake)
+    return lake.read(spark, spec.SILVER_CATALOGUE)

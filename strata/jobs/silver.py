@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.jobs.inputs import checked_film_source, film_bronze, film_versions, languages
+from strata.jobs.inputs import film_bronze, film_feed, film_source, film_versions, languages
+from strata.operators.profile import profile
 from strata.plans import silver as plan
 from strata.plans import versions
+from strata.session import ensure_checkpoint_dir
 
 
 def bronze_film_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full extract of the film source: seven columns, every row, values unchanged."""
-    return plan.extract(checked_film_source(spark, tables_dir))
+    return plan.extract(film_source(spark, tables_dir))
 
 
 def snapshot_report(snapshot: DataFrame) -> DataFrame:
@@ -110,3 +112,19 @@ def film_rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def same_title_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films probably entered twice: same title and release year under different ids."""
     return versions.same_title(silver_film(spark, tables_dir))
+
+
+def bronze_film_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank and distinct values and the range of each column of the raw snapshot."""
+    return profile(film_bronze(spark, tables_dir))
+
+
+def catalogue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted films in force at each month's end, with their mean rental rate and length."""
+    ensure_checkpoint_dir(spark)
+    return versions.by_month(versions.spans(film_versions(spark, tables_dir)).checkpoint())
+
+
+def film_source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films on which the database extract and the text feed disagree."""
+    return versions.source_differences(film_bronze(spark, tables_dir), film_feed(spark, tables_dir))

@@ -21,9 +21,9 @@ def run_film_stream(spark: SparkSession, tables_dir: str, run_folder: str | None
     running again with the same folder resumes from the saved progress.
     """
     folder = run_folder or f"{shared_dir(spark)}/strata-stream/{uuid.uuid4().hex}"
-    upsert = SilverUpsert(f"{folder}/silver_film")
-    # As a pattern, the path takes one file as well as a folder of part files.
-    query = start(film_stream(spark, f"{tables_dir.rstrip('/')}/film.parque[t]"), upsert, f"{folder}/_checkpoint")
+    source = f"{tables_dir.rstrip('/')}/film.parque[t]"  # as a pattern, it takes one file as well as a folder of part files
+    upsert = SilverUpsert(f"{folder}/silver_film", source)
+    query = start(film_stream(spark, source), upsert, f"{folder}/_checkpoint")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_blank_after_strip, parse_decimal_text, parse_int_text, strip_spaces
+from strata.functions.times import utc_instant
 from strata.plans import film as spec
 from strata.plans.silver import finish_silver, survivors, valid_rows
 
@@ -29,13 +30,12 @@ _PARSERS = {
 def bronze_feed(feed: DataFrame) -> DataFrame:
     """The landed feed, unchanged, with the received time as the instant that it names in
     UTC, whatever the session's time zone."""
-    in_utc = F.concat(F.col("received_at").cast("string"), F.lit("Z"))
-    return feed.withColumn("received_at", in_utc.cast("timestamp"))
+    return feed.withColumn("received_at", utc_instant("received_at"))
 
 
-def prepare_feed(feed: DataFrame) -> DataFrame:
+def prepare_feed(feed: DataFrame, *kept: str) -> DataFrame:
     """Feed lines as prepared film rows: numbers parsed strictly, the title trimmed of
-    U+0020 spaces and the rating upper-cased without trimming."""
+    U+0020 spaces and the rating upper-cased without trimming; columns ``kept`` follow."""
     parsed = {name: parse(F.col(name)) for name, parse in _PARSERS.items()}
     return feed.select(
         parsed["film_id"].alias("film_id"),
@@ -45,6 +45,7 @@ def prepare_feed(feed: DataFrame) -> DataFrame:
         parsed["rental_rate"].alias("rental_rate"),
         parsed["length"].alias("length"),
         F.upper(F.col("rating")).alias("rating"),
+        *kept,
     )
 
 

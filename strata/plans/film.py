@@ -138,6 +138,8 @@ BRONZE_FEED = "bronze/film_feed"
 SILVER_FILM = "silver/film"
 SILVER_FEED = "silver/film_feed"
 SILVER_REJECTED = "silver/film_rejected"
+SILVER_HISTORY = "silver/film_history"
+SILVER_CATALOGUE = "silver/film_catalogue"
 
 STAR_TABLES = (
     "gold/star/dim_film",

@@ -22,10 +22,13 @@ from strata.operators import checks
 from strata.operators import star
 from strata.operators.audit import with_job
 from strata.operators.marts import overview
+from strata.operators.profile import with_position
 from strata.plans import film as spec
 
 # Column of the shared histogram holding how many trusted films a row stands for.
 WEIGHT = "films_weight"
+# What gold takes from silver.
+COLUMNS = ("film_id", "title", "release_year", "rating", "rental_rate", "length")
 MEANS = {"avg_rental_rate": "rental_rate", "avg_length": "length"}
 
 
@@ -323,3 +326,37 @@ def rank_release_years(trusted: DataFrame) -> DataFrame:
 
 def rating_mode_by_release_year(trusted: DataFrame) -> DataFrame:
     return A.most_frequent(trusted, "rating", ["release_year"], "rating", "rating_count")
+
+
+# The coverage and ranking reports, with the column that names a row's category and that of
+# its films.
+REPORTS = {
+    "coverage_ratings": (coverage_ratings, "rating", "count_rating"),
+    "coverage_length_segments": (coverage_length_segments, "length_segment", "count_length_segment"),
+    "rankings_films_per_length": (rankings_films_per_length, "length", "films"),
+    "rankings_films_per_rating": (rankings_films_per_rating, "rating", "films"),
+}
+
+
+def ordered_report(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """The coverage and ranking reports in one table, each row with its place in reading order:
+    the largest share or count first, then by category, lengths as numbers."""
+    parts = []
+    for name, (build, category, films) in REPORTS.items():
+        table = build(rows, weight)
+        shares = "coverage_percentage" in table.columns
+        parts.append(
+            table.select(
+                F.lit(name).alias("report"),
+                F.col(category).cast("string").alias("category"),
+                F.col(films).cast("bigint").alias("films"),
+                (F.col("coverage_percentage") if shares else F.lit(None)).cast("double").alias("coverage_percentage"),
+                (F.lit(None) if shares else F.col("rank")).cast("int").alias("rank"),
+            )
+        )
+    whole = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    size = F.coalesce("coverage_percentage", F.col("films").cast("double"))
+    number = F.col("category").try_cast("int")
+    placed = with_position(whole, "report", [size.desc(), number.asc(), F.col("category").asc()])
+    columns = ["category", "films", "coverage_percentage", "rank"]
+    return placed.select("report", F.col("position").cast("int").alias("position"), *columns)

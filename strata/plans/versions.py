@@ -1,11 +1,79 @@
-"""Reports on the versions and spellings under which films were entered."""
+"""Films over time and across sources: versions, changes, spellings and differences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.plans.silver import prepared_values, source_prefilter, valid_rows
+from strata.functions.times import utc_instant
+from strata.operators.cleanse import conform_domain, dedupe, fill_defaults, flag_issues
+from strata.operators.history import in_force_by_month, versions
+from strata.plans import film as spec
+from strata.plans.feed import build_feed_silver, prepare_feed
+from strata.plans.silver import build_silver, prepared_values, source_prefilter, valid_rows
+
+#: What makes a film's version.
+VALUES = ("title", "release_year", "rating", "rental_rate", "length")
+
+
+def dated_rows(films: DataFrame) -> DataFrame:
+    """Rule-passing source rows, prepared as for silver, with their ``last_update``."""
+    values = [value.alias(name) for name, value in prepared_values().items()]
+    return valid_rows(source_prefilter(films).select(*values, "last_update"))
+
+
+def spans(films: DataFrame) -> DataFrame:
+    """Every version of each film, with times without zone that mean UTC.
+
+    Of rows changed at one time, silver's survivor order picks one.
+    """
+    rows = dedupe(dated_rows(films), ["film_id", "last_update"], spec.SURVIVOR_ORDER)
+    return versions(conform_domain(rows, "rating", spec.ALLOWED_RATINGS, spec.RATING_FALLBACK), "film_id", "last_update", VALUES)
+
+
+def film_history(films: DataFrame) -> DataFrame:
+    """Every version of each film with the span in which it was valid."""
+    times = [utc_instant(name).alias(name) for name in ("valid_from", "valid_to")]
+    return spans(films).select("film_id", *VALUES, *times, F.col("valid_to").isNull().alias("is_current"))
+
+
+def by_month(history: DataFrame) -> DataFrame:
+    """Trusted films in force at the end of each month, with their mean rate and length."""
+    unflagged = F.coalesce(F.col("release_year") >= spec.FIRST_VALID_RELEASE_YEAR, F.lit(True))
+    months = in_force_by_month(history, unflagged, ["rental_rate", "length"])
+    return months.select("month", F.col("open").alias("films"), "avg_rental_rate", "avg_length")
+
+
+def merged_catalogue(films: DataFrame, feed: DataFrame) -> DataFrame:
+    """The newest valid row of each film from either source. At equal times the extract wins
+    over the feed, then silver's survivor order decides; values are never mixed."""
+    extract = dated_rows(films).withColumnRenamed("last_update", "updated_at")
+    lines = prepare_feed(feed.withColumn("updated_at", F.col("received_at")), "updated_at")
+    both = [
+        valid_rows(rows).withColumns({"language_id": F.col("language_id").cast("int"), "source_table": F.lit(name), "_source": F.lit(i)})
+        for i, (name, rows) in enumerate({"film": extract, "film_feed": lines}.items())
+    ]
+    rows = both[0].unionByName(both[1]).withColumn("updated_at", utc_instant("updated_at"))
+    rows = rows.withColumn("_age", -F.unix_micros("updated_at"))
+    newest = dedupe(rows, ["film_id"], ["_age", "_source", *spec.SURVIVOR_ORDER])
+    flagged = flag_issues(fill_defaults(newest, {"rating": spec.RATING_FALLBACK}), spec.quality_issues())
+    conformed = conform_domain(flagged, "rating", spec.ALLOWED_RATINGS, spec.RATING_FALLBACK)
+    return conformed.select("film_id", *VALUES, "source_table", "updated_at", "has_quality_issues", "quality_issue_reason")
+
+
+def source_differences(films: DataFrame, feed: DataFrame) -> DataFrame:
+    """Films that one source's silver table lacks, or whose values differ between the two."""
+    sides = [
+        silver.select("film_id", F.struct(*VALUES).alias(side))
+        for side, silver in {"film": build_silver(films), "feed": build_feed_silver(feed)}.items()
+    ]
+    both = sides[0].join(sides[1], "film_id", "full")
+    missing = F.col("film").isNull() | F.col("feed").isNull()
+    differing = [F.when(~F.col(f"film.{c}").eqNullSafe(F.col(f"feed.{c}")), F.lit(c)) for c in VALUES]
+    columns = F.when(missing, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differing)))
+    kind = F.when(F.col("feed").isNull(), "only_in_film").when(F.col("film").isNull(), "only_in_feed").otherwise("values")
+    found = both.select("film_id", kind.alias("difference"), columns.alias("differing_columns"))
+    return found.where((F.col("difference") != "values") | (F.size("differing_columns") > 0))
 
 
 def rate_changes(films: DataFrame) -> DataFrame:
@@ -14,9 +82,7 @@ def rate_changes(films: DataFrame) -> DataFrame:
     Rows are first reduced to one for each film and rate, so a film with very many rows
     costs no more than its rates.
     """
-    values = [value.alias(name) for name, value in prepared_values().items()]
-    seen = valid_rows(source_prefilter(films).select(*values, "last_update"))
-    seen = seen.groupBy("film_id", "rental_rate").agg(F.max("last_update").alias("seen"))
+    seen = dated_rows(films).groupBy("film_id", "rental_rate").agg(F.max("last_update").alias("seen"))
     latest = F.sort_array(F.collect_list(F.struct("seen", "rental_rate")), asc=False)
     changed = seen.groupBy("film_id").agg(latest.alias("rates")).where(F.size("rates") > 1)
     return changed.select(

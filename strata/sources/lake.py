@@ -1,11 +1,14 @@
 """The Lake: layered Parquet tables under ``{root}/{environment}/{layer}/{name}``.
 
-Every publish replaces a table in full, so a rerun never adds rows. A table is written
-to a staging folder first, where it can be gated, and then takes the place of the old one
-by two renames; a write or gate that fails leaves the old table as it was. Replaced tables
-are moved to ``_replaced`` beside the layers, to be kept or removed as the owner likes.
-Row counts come from an ``Observation`` on the write itself, so publishing reads its
-input once.
+A table's folder holds one folder for each version that was written, and empty files that
+say which is current: ``_current-{number}-{version}``, of which the highest number counts.
+Publishing a version means making one such file. No data is moved, which on object stores
+would copy it, and a run that ends at any point leaves the table as it was or as it should
+be. Each version is complete, so a rerun never adds rows. Older versions stay for readers
+that have begun on them, and can be removed by the owner.
+
+A version can be gated before it is published. Row counts come from an ``Observation`` on
+the write itself, so publishing reads its input once. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +22,14 @@ from pyspark.sql import functions as F
 from strata.sources import storage
 
 _TABLE_PATH_PARTS = 2
+_MARK = "_current-"
+
+
+def _marks(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """Number and version of each mark in a table's folder."""
+    names = storage.children(spark, path) if storage.exists(spark, path) else []
+    marks = [name.removeprefix(_MARK).split("-") for name in names if name.startswith(_MARK)]
+    return [(int(number), version) for number, version in marks]
 
 
 @dataclass(frozen=True)
@@ -50,30 +61,31 @@ class Lake:
             raise ValueError(f"table {table!r} must be written as layer/name")
         return "/".join([self.root.rstrip("/"), self.environment, *parts])
 
+    def location(self, spark: SparkSession, table: str) -> str:
+        """The folder of the current version, for other readers; a missing table raises."""
+        path = self.path(table)
+        marks = _marks(spark, path)
+        if not marks:
+            raise FileNotFoundError(f"{path} has no published version")
+        return f"{path}/{max(marks)[1]}"
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a published table; a missing table raises."""
-        return spark.read.parquet(self.path(table))
+        return spark.read.parquet(self.location(spark, table))
 
     def stage(self, df: DataFrame, table: str) -> Staged:
-        """Write ``df`` beside the published tables, ready to replace ``table``."""
-        folder = self.path(f"_staged/{uuid.uuid4().hex}/{table}")
+        """Write ``df`` as a version of ``table`` that is not current yet."""
+        folder = f"{self.path(table)}/{uuid.uuid4().hex}"
         observation = Observation(f"write:{table}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         observed.write.parquet(folder)
         return Staged(table, folder, int(observation.get["rows"]))
 
     def publish(self, spark: SparkSession, staged: Staged) -> int:
-        """Put a staged table in the place of the published one; return its rows."""
+        """Make a staged version the current one; return its rows."""
         path = self.path(staged.table)
-        old = self.path(f"_replaced/{uuid.uuid4().hex}/{staged.table}") if storage.exists(spark, path) else None
-        if old:
-            storage.move(spark, path, old)
-        try:
-            storage.move(spark, staged.folder, path)
-        except Exception:
-            if old:
-                storage.move(spark, old, path)
-            raise
+        number = max(_marks(spark, path), default=(0, ""))[0] + 1
+        storage.create_empty(spark, f"{path}/{_MARK}{number:012d}-{staged.folder.rsplit('/', 1)[1]}")
         return staged.rows
 
     def write(self, df: DataFrame, table: str) -> int:

@@ -1,4 +1,4 @@
-"""Moving and listing folders on any store that Spark can write to."""
+"""Listing folders and making marks on any store that Spark can write to."""
 
 from __future__ import annotations
 
@@ -22,10 +22,8 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(place))
 
 
-def move(spark: SparkSession, path: str, to: str) -> None:
-    """Rename a folder to a path that is free; missing parents are made."""
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Make an empty file, which every store does in one step; one that exists is an error."""
     store, place = _open(spark, path)
-    target = _open(spark, to)[1]
-    store.mkdirs(target.getParent())
-    if store.exists(target) or not store.rename(place, target):
-        raise OSError(f"can't move {path} to {to}")
+    if not store.createNewFile(place):
+        raise FileExistsError(path)

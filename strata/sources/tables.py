@@ -7,12 +7,15 @@ declared columns are read, so the scan is pruned to them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """The input's columns differ from the declared schema."""
@@ -29,34 +32,34 @@ def _check(path: str, found: StructType, schema: StructType) -> None:
         raise SchemaMismatch(f"{path}: declared columns missing or retyped: {wrong}")
 
 
-def check_every_file(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Refuse a table if any of its files lacks a declared column.
+def check_files(spark: SparkSession, files: Iterable[str], schema: StructType, exact: bool = False) -> None:
+    """Refuse a table if any of its files lacks a declared column or has it in another type;
+    with ``exact``, also if the file has others or another order.
 
-    Spark reads such a column as NULL. So one pass over the declared columns finds the files
-    in which a column has no value at all, and only their footers are looked at.
+    Spark would read a missing column as NULL. Only the files' footers are read, each by a
+    short Spark job, some at a time.
     """
-    rows = spark.read.schema(schema).parquet(path)
-    filled = [F.max(F.col(f"`{name}`").isNotNull()) for name in schema.fieldNames()]
-    files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.forall(F.array(*filled), lambda some: some).alias("whole"))
-    for row in files.where("NOT whole").select("file").toLocalIterator():
-        file = unquote(row.file)
-        _check(file, spark.read.parquet(file).schema, schema)
 
+    def check(file: str) -> None:
+        found = spark.read.parquet(unquote(file)).schema
+        if exact and _signature(found) != _signature(schema):
+            raise SchemaMismatch(f"{file}: columns {_signature(found)} differ from {_signature(schema)}")
+        _check(file, found, schema)
 
-def read_declared(spark: SparkSession, path: str, schema: StructType, exact: bool = False) -> DataFrame:
-    """Read ``path`` keeping only the declared columns, checked against the file schema.
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for _ in pool.map(check, files):
+            pass
 
-    The check reads one file's footer; ``check_every_file`` covers all of them. With ``exact`` the file must have exactly the
-    declared columns, in order; otherwise it must contain each declared column with the
-    declared type, and other columns are left unread.
-    """
-    found = spark.read.parquet(path).schema
-    if exact:
-        if _signature(found) != _signature(schema):
-            raise SchemaMismatch(f"{path}: columns {_signature(found)} differ from {_signature(schema)}")
-    else:
-        _check(path, found, schema)
-    return spark.read.schema(schema).parquet(path)
+
+def read_declared(spark: SparkSession, path: str, schema: StructType, exact: bool = False) -> DataFrame:
+    """The declared columns of ``path``, whose files are first held to ``check_files``; without
+    ``exact``, other columns are left unread."""
+    rows = spark.read.schema(schema).parquet(path)
+    files = rows.inputFiles()
+    if not files:
+        raise SchemaMismatch(f"{path}: there are no files")
+    check_files(spark, files, schema, exact)
+    return rows
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -15,7 +15,7 @@ base folder when it grows long; the folders that it covers are not read again.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from strata.plans import film as spec
 from strata.plans.silver import extract, finish_silver, prepare, survivors, valid_rows
 from strata.sources import storage
 from strata.sources.lake import Lake
+from strata.sources.tables import check_files
 
 # Candidate rows as stored in the upsert log: prepared rows in source column order.
 CANDIDATE_SCHEMA = StructType(
@@ -43,9 +44,12 @@ CANDIDATE_SCHEMA = StructType(
 
 @dataclass(frozen=True)
 class SilverUpsert:
-    """An upsert log of silver candidates under ``store`` (a shared folder)."""
+    """An upsert log of silver candidates under ``store`` (a shared folder). With ``source``,
+    the path that the stream reads, a batch with a file that lacks a column is refused."""
 
     store: str
+    source: str | None = None
+    _checked: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """The batch's rule-passing rows reduced to one candidate per film id."""
@@ -53,6 +57,11 @@ class SilverUpsert:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` sink: replace this batch's folder with its candidates."""
+        if self.source:
+            arrived = batch.sparkSession.read.schema(spec.SOURCE_SCHEMA).parquet(self.source).inputFiles()
+            new = set(arrived) - self._checked
+            check_files(batch.sparkSession, new, spec.SOURCE_SCHEMA)
+            self._checked.update(new)
         self.candidates(batch).write.mode("overwrite").parquet(f"{self.store}/batch={batch_id}")
 
     def _folders(self, spark: SparkSession) -> list[str]:

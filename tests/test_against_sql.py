@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from strata.jobs import feed, feed_sql, generic, generic_sql, gold, gold_sql, silver, silver_sql, stream
+from strata.jobs import feed, feed_sql, generic, generic_sql, gold, gold_sql, refresh, silver, silver_sql, stream, versions_sql
 from tests.conftest import normalized_rows
 
 RUN_TIME_COLUMNS = {"execution_ts", "silver_processed_at"}
@@ -76,6 +76,12 @@ CASES = {
         stream.films_by_rating_stream,
         gold_sql.FILMS_BY_RATING_SQL.replace(", 'gold_film_metrics_by_rating' AS job_name, 'v1' AS job_version", ""),
     ),
+    "bronze_film_profile": (silver.bronze_film_profile, versions_sql.BRONZE_FILM_PROFILE_SQL),
+    "film_history": (refresh.film_history, versions_sql.FILM_HISTORY_SQL),
+    "catalogue_by_month": (silver.catalogue_by_month, versions_sql.CATALOGUE_BY_MONTH_SQL),
+    "merged_film_catalogue": (refresh.merged_film_catalogue, versions_sql.MERGED_FILM_CATALOGUE_SQL),
+    "film_source_differences": (silver.film_source_differences, versions_sql.FILM_SOURCE_DIFFERENCES_SQL),
+    "ordered_report": (gold.ordered_report, versions_sql.ORDERED_REPORT_SQL),
     "lineitem_flag_coverage": (generic.lineitem_flag_coverage, generic_sql.LINEITEM_FLAG_COVERAGE_SQL),
     "order_line_rank": (generic.order_line_rank, generic_sql.ORDER_LINE_RANK_SQL),
     "part_type_overview": (generic.part_type_overview, generic_sql.PART_TYPE_OVERVIEW_SQL),

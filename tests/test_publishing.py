@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,27 @@ def test_a_write_that_fails_keeps_the_previous_table(spark, scratch):
     assert lake.read(spark, "silver/numbers").count() == 5
 
 
+def test_a_run_that_ends_at_any_point_leaves_a_readable_table(spark, scratch):
+    lake = Lake(f"{scratch}/lake", "dev")
+    with pytest.raises(FileNotFoundError):
+        lake.read(spark, "silver/numbers")
+    lake.stage(spark.range(1), "silver/numbers")
+    with pytest.raises(FileNotFoundError):  # written, but never published
+        lake.read(spark, "silver/numbers")
+    lake.write(spark.range(5), "silver/numbers")
+    files = {path: path.stat() for path in Path(lake.location(spark, "silver/numbers")).iterdir()}
+    reader = lake.read(spark, "silver/numbers")
+    staged = lake.stage(reader.limit(2), "silver/numbers")  # a run that stops here
+    (Path(lake.path("silver/numbers")) / "0123").mkdir()  # or here, in the middle of its write
+    assert lake.read(spark, "silver/numbers").count() == 5
+    assert lake.publish(spark, staged) == 2 and lake.read(spark, "silver/numbers").count() == 2
+    assert {path: path.stat() for path in files} == files  # no data was moved or changed
+    assert reader.count() == 5
+    for rows in range(3, 14):
+        lake.write(spark.range(rows), "silver/numbers")
+        assert lake.read(spark, "silver/numbers").count() == rows
+
+
 def test_a_failed_gate_leaves_later_tables_as_they_were(spark, data_root, scratch):
     lake = Lake(f"{scratch}/lake", "dev")
     refresh.refresh_everything(spark, film_source(spark, f"{data_root}/sf0.001"), lake)

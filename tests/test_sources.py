@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs.inputs import film_feed, film_source
-from strata.jobs.silver import bronze_film_extract
+from strata.jobs.silver import bronze_film_extract, silver_film
+from strata.jobs.stream import silver_film_stream
 from strata.plans import film as spec
 from strata.plans.silver import extract
 from strata.sources.jdbc import JdbcConnection, JdbcPartitioning, read_jdbc
@@ -36,8 +37,18 @@ def test_one_file_without_a_column_is_refused(spark, data_root, tmp_path):
     without_value.write.mode("append").parquet(folder)
     assert bronze_film_extract(spark, f"{tmp_path}/all tables").count() == films.count() + 1
     films.drop("length").write.mode("append").parquet(folder)
+    for job in (bronze_film_extract, silver_film, silver_film_stream):
+        with pytest.raises(Exception, match="length"):
+            job(spark, f"{tmp_path}/all tables")
+
+
+def test_one_feed_file_without_a_column_is_refused(spark, data_root, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/film_feed.parquet")
+    lines.write.parquet(f"{tmp_path}/film_feed.parquet")
+    assert film_feed(spark, str(tmp_path)).count() == lines.count()
+    lines.drop("length").write.mode("append").parquet(f"{tmp_path}/film_feed.parquet")
     with pytest.raises(SchemaMismatch, match="length"):
-        bronze_film_extract(spark, f"{tmp_path}/all tables")
+        film_feed(spark, str(tmp_path))
 
 
 def test_jdbc_refuses_missing_settings(spark):
