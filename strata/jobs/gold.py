@@ -169,3 +169,10 @@ def ordered_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage and rankings in reading order, each row with its position."""
     ensure_checkpoint_dir(spark)
     return plan.ordered_report(_histogram(spark, tables_dir).checkpoint(), plan.WEIGHT)
+
+
+def film_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted films with a length or rental rate far from all others, with the bounds."""
+    ensure_checkpoint_dir(spark)
+    trusted = trusted_films(spark, tables_dir).select(*plan.COLUMNS).checkpoint()
+    return plan.outliers(trusted, plan.histogram(trusted).checkpoint())

@@ -103,9 +103,9 @@ def publish_catalogue(spark: SparkSession, films: DataFrame, feed: DataFrame, la
     return _publish_gated(spark, lake, versions.merged_catalogue(films, feed), spec.SILVER_CATALOGUE)
 
 
-def _trusted_and_histogram(spark: SparkSession, lake: Lake) -> tuple[DataFrame, DataFrame]:
+def _trusted_and_histogram(spark: SparkSession, lake: Lake, silver: str) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(spark)
-    trusted = trusted_films(lake.read(spark, spec.SILVER_FILM)).select(*gold.COLUMNS).persist()
+    trusted = trusted_films(lake.read(spark, silver)).select(*gold.COLUMNS).persist()
     return trusted, gold.histogram(trusted).checkpoint(eager=True)
 
 
@@ -142,11 +142,16 @@ def publish_analytics(lake: Lake, histogram: DataFrame, at: datetime) -> Manifes
 
 
 def refresh_gold_tables(
-    spark: SparkSession, lake: Lake, at: datetime | None = None, star: bool = True, analytics: bool = True
+    spark: SparkSession,
+    lake: Lake,
+    at: datetime | None = None,
+    star: bool = True,
+    analytics: bool = True,
+    silver: str = spec.SILVER_FILM,
 ) -> Manifest:
-    """Rebuild the star schema and/or the analytics tables from published silver."""
+    """Rebuild the star schema and/or the analytics tables from a published silver table."""
     at = at or run_timestamp()
-    trusted, histogram = _trusted_and_histogram(spark, lake)
+    trusted, histogram = _trusted_and_histogram(spark, lake, silver)
     manifest: Manifest = []
     try:
         if star:
@@ -173,6 +178,16 @@ def refresh_everything(
     return manifest + refresh_gold_tables(spark, lake, at)
 
 
+def refresh_both_sources(spark: SparkSession, films: DataFrame, feed: DataFrame, lake: Lake, at: datetime | None = None) -> Manifest:
+    """Land the database extract and the text feed, merge them into one catalogue and build all
+    gold tables from it, stopping at the first failure. ``films`` has a ``last_update``."""
+    ensure_checkpoint_dir(spark)
+    at = at or run_timestamp()
+    manifest: Manifest = [(spec.BRONZE_FILM, publish_bronze(films, lake)), (spec.BRONZE_FEED, lake.write(bronze_feed(feed), spec.BRONZE_FEED))]
+    manifest.append((spec.SILVER_CATALOGUE, publish_catalogue(spark, films, feed, lake)))
+    return manifest + refresh_gold_tables(spark, lake, at, silver=spec.SILVER_CATALOGUE)
+
+
 def manifest_frame(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """The manifest (one row per written table) as a DataFrame."""
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
@@ -235,3 +250,9 @@ def merged_film_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     publish_catalogue(spark, film_versions(spark, tables_dir), film_feed(spark, tables_dir), lake)
     return lake.read(spark, spec.SILVER_CATALOGUE)
+
+
+def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full run of both film sources to all 23 published tables in a fresh lake."""
+    films, feed = film_versions(spark, tables_dir), film_feed(spark, tables_dir)
+    return manifest_frame(spark, refresh_both_sources(spark, films, feed, scratch_lake(spark)))

@@ -15,9 +15,9 @@ from strata.streaming.silver_upsert import SilverUpsert, film_stream, start
 
 
 def run_film_stream(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> SilverUpsert:
-    """Stream every film file in ``tables_dir`` into an upsert log and wait for it.
+    """Stream every film file in ``tables_dir`` into a table kept by film id and wait for it.
 
-    ``run_folder`` (in the shared folder) holds the log and the stream checkpoint;
+    ``run_folder`` (in the shared folder) holds the table and the stream checkpoint;
     running again with the same folder resumes from the saved progress.
     """
     folder = run_folder or f"{shared_dir(spark)}/strata-stream/{uuid.uuid4().hex}"

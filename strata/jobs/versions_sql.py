@@ -7,7 +7,7 @@ from strata.jobs.gold_sql import (
     RANKINGS_FILMS_PER_LENGTH_SQL,
     RANKINGS_FILMS_PER_RATING_SQL,
 )
-from strata.jobs.silver_sql import SILVER_FILM_SQL
+from strata.jobs.silver_sql import SILVER_CHAIN, SILVER_FILM_SQL
 
 _SURVIVOR = """title ASC NULLS LAST, release_year ASC NULLS LAST, rating ASC NULLS LAST,
              rental_rate ASC NULLS LAST, length ASC NULLS LAST, language_id ASC NULLS LAST"""
@@ -119,3 +119,17 @@ ORDERED_REPORT_SQL = "\nUNION ALL\n".join(
         _report("rankings_films_per_rating", RANKINGS_FILMS_PER_RATING_SQL, "rating", "films", "NULL", "rank", "films"),
     ]
 )
+
+
+FILM_OUTLIERS_SQL = f"""{SILVER_CHAIN},
+measured AS (
+  SELECT film_id, 'length' AS measure, title, CAST(length AS DOUBLE) AS value FROM trusted
+  UNION ALL SELECT film_id, 'rental_rate', title, rental_rate FROM trusted
+),
+bounds AS (
+  SELECT measure, quantile_disc(value, 0.25) AS q1, quantile_disc(value, 0.75) AS q3 FROM measured GROUP BY measure
+)
+SELECT film_id, measure, title, value, q1 - 3 * (q3 - q1) AS lower_bound, q3 + 3 * (q3 - q1) AS upper_bound
+FROM measured JOIN bounds USING (measure)
+WHERE value < q1 - 3 * (q3 - q1) OR value > q3 + 3 * (q3 - q1)
+"""

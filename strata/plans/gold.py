@@ -360,3 +360,23 @@ def ordered_report(rows: DataFrame, weight: str | None = None) -> DataFrame:
     placed = with_position(whole, "report", [size.desc(), number.asc(), F.col("category").asc()])
     columns = ["category", "films", "coverage_percentage", "rank"]
     return placed.select("report", F.col("position").cast("int").alias("position"), *columns)
+
+
+def outliers(trusted: DataFrame, histogram: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Trusted films whose length or rental rate lies more than ``factor`` times the distance
+    between the quartiles outside of them: one row for each film and measure.
+
+    The quartiles are exact and come from the histogram; trusted films are only filtered.
+    """
+    found = []
+    for measure in ("length", "rental_rate"):
+        quartiles = A.quantiles(histogram, measure, [0.25, 0.75], ["low", "high"], weight=WEIGHT)
+        reach = F.lit(factor) * (F.col("high").cast("double") - F.col("low").cast("double"))
+        bounds = {
+            "lower_bound": quartiles.select(F.col("low") - reach).scalar(),
+            "upper_bound": quartiles.select(F.col("high") + reach).scalar(),
+        }
+        columns = ["film_id", F.lit(measure).alias("measure"), "title", F.col(measure).cast("double").alias("value")]
+        films = trusted.select(*columns, *[bound.alias(name) for name, bound in bounds.items()])
+        found.append(films.where("value < lower_bound OR value > upper_bound"))
+    return found[0].unionByName(found[1])

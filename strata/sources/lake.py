@@ -1,8 +1,7 @@
 """The Lake: layered Parquet tables under ``{root}/{environment}/{layer}/{name}``.
 
-A table's folder holds one folder for each version that was written, and empty files that
-say which is current: ``_current-{number}-{version}``, of which the highest number counts.
-Publishing a version means making one such file. No data is moved, which on object stores
+A table's folder holds one folder for each version that was written, and marks that say
+which is current. Publishing a version means making one such mark. No data is moved, which on object stores
 would copy it, and a run that ends at any point leaves the table as it was or as it should
 be. Each version is complete, so a rerun never adds rows. Older versions stay for readers
 that have begun on them, and can be removed by the owner.
@@ -22,15 +21,6 @@ from pyspark.sql import functions as F
 from strata.sources import storage
 
 _TABLE_PATH_PARTS = 2
-_MARK = "_current-"
-
-
-def _marks(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Number and version of each mark in a table's folder."""
-    names = storage.children(spark, path) if storage.exists(spark, path) else []
-    marks = [name.removeprefix(_MARK).split("-") for name in names if name.startswith(_MARK)]
-    return [(int(number), version) for number, version in marks]
-
 
 @dataclass(frozen=True)
 class Staged:
@@ -64,10 +54,10 @@ class Lake:
     def location(self, spark: SparkSession, table: str) -> str:
         """The folder of the current version, for other readers; a missing table raises."""
         path = self.path(table)
-        marks = _marks(spark, path)
-        if not marks:
+        version = storage.current(spark, path)
+        if version is None:
             raise FileNotFoundError(f"{path} has no published version")
-        return f"{path}/{max(marks)[1]}"
+        return f"{path}/{version}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a published table; a missing table raises."""
@@ -83,9 +73,7 @@ class Lake:
 
     def publish(self, spark: SparkSession, staged: Staged) -> int:
         """Make a staged version the current one; return its rows."""
-        path = self.path(staged.table)
-        number = max(_marks(spark, path), default=(0, ""))[0] + 1
-        storage.create_empty(spark, f"{path}/{_MARK}{number:012d}-{staged.folder.rsplit('/', 1)[1]}")
+        storage.make_current(spark, self.path(staged.table), staged.folder.rsplit("/", 1)[1])
         return staged.rows
 
     def write(self, df: DataFrame, table: str) -> int:

@@ -1,24 +1,26 @@
 """Keeping silver current from the film source read as a stream.
 
-Each micro-batch is reduced to one candidate row per film id (the batch's smallest
-rule-passing row) and written to the batch's own folder of an upsert log. Rewriting a
-batch overwrites that folder, so a batch replayed after a failure or restart (from the
-stream's checkpoint) replaces its own output and never doubles it.
-
-The silver table is the log read back with one survivor per film id. The survivor is
-a minimum, so the minimum over all batches' candidates equals the minimum over all rows
-ever received: a film whose winning row changes as rows arrive keeps only the final
-winner, whatever the arrival order or batch split. ``compact`` folds the log into one
-base folder when it grows long; the folders that it covers are not read again.
+The table is split into buckets by film id. Each micro-batch is reduced to one candidate row
+per film id, and only the buckets that it touches are written anew, each as the survivors of
+its old rows and the candidates; the other buckets keep their files. A manifest says where
+each bucket's newest rows are, and becomes current in one step.
+
+The survivor of a film is a minimum, so merging a batch twice changes nothing: a batch
+replayed after a failure or restart (from the stream's checkpoint) never doubles rows, and a
+film whose winning row changes as rows arrive keeps only the final winner, whatever the
+arrival order or batch split.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, ShortType, StringType, StructField, StructType
 
@@ -28,7 +30,7 @@ from strata.sources import storage
 from strata.sources.lake import Lake
 from strata.sources.tables import check_files
 
-# Candidate rows as stored in the upsert log: prepared rows in source column order.
+# Candidate rows as stored in the buckets: prepared rows in source column order.
 CANDIDATE_SCHEMA = StructType(
     [
         StructField("film_id", IntegerType()),
@@ -44,11 +46,13 @@ CANDIDATE_SCHEMA = StructType(
 
 @dataclass(frozen=True)
 class SilverUpsert:
-    """An upsert log of silver candidates under ``store`` (a shared folder). With ``source``,
-    the path that the stream reads, a batch with a file that lacks a column is refused."""
+    """Silver candidates under ``store`` (a shared folder) in ``buckets``, whose number stays
+    as it was first. With ``source``, the path that the stream reads, a batch with a file that
+    lacks a column is refused."""
 
     store: str
     source: str | None = None
+    buckets: int = 64
     _checked: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def candidates(self, batch: DataFrame) -> DataFrame:
@@ -56,44 +60,52 @@ class SilverUpsert:
         return survivors(valid_rows(prepare(extract(batch))))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` sink: replace this batch's folder with its candidates."""
+        """``foreachBatch`` sink: merge the batch into the buckets that it touches."""
+        spark = batch.sparkSession
         if self.source:
-            arrived = batch.sparkSession.read.schema(spec.SOURCE_SCHEMA).parquet(self.source).inputFiles()
-            new = set(arrived) - self._checked
-            check_files(batch.sparkSession, new, spec.SOURCE_SCHEMA)
+            new = set(spark.read.schema(spec.SOURCE_SCHEMA).parquet(self.source).inputFiles()) - self._checked
+            check_files(spark, new, spec.SOURCE_SCHEMA)
             self._checked.update(new)
-        self.candidates(batch).write.mode("overwrite").parquet(f"{self.store}/batch={batch_id}")
-
-    def _folders(self, spark: SparkSession) -> list[str]:
-        """The newest base, if any, and the batches after it; a missing log raises."""
-        names = storage.children(spark, self.store)
-        bases = {int(n.split("-")[1]): n for n in names if n.startswith("base-") and storage.exists(spark, f"{self.store}/{n}/_SUCCESS")}
-        last = max(bases, default=-1)
-        batches = [n for n in names if n.startswith("batch=") and int(n[6:]) > last]
-        return [*([bases[last]] if bases else []), *batches]
-
-    def log(self, spark: SparkSession) -> DataFrame:
-        """Every candidate that still counts."""
-        folders = [f"{self.store}/{name}" for name in self._folders(spark)]
-        return spark.read.schema(CANDIDATE_SCHEMA).parquet(*folders)
+        bucket = F.pmod(F.xxhash64("film_id"), F.lit(self.buckets)).cast("int")
+        arrived, places = self.candidates(batch).persist(), self._places(spark)
+        try:
+            touched = [row.bucket for row in arrived.select(bucket.alias("bucket")).distinct().collect()]
+            version = uuid.uuid4().hex
+            if touched:
+                rows = arrived.unionByName(self._read(spark, [places[b] for b in touched if b in places]))
+                merged = survivors(rows).withColumn("bucket", bucket).repartition("bucket")
+                merged.write.partitionBy("bucket").parquet(f"{self.store}/{version}")
+        finally:
+            arrived.unpersist()
+        places |= {b: f"{version}/bucket={b}" for b in touched}
+        storage.write_text(spark, f"{self.store}/manifest_{version}.json", json.dumps({"buckets": self.buckets, "places": places}))
+        storage.make_current(spark, self.store, version)
+
+    def _places(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of each bucket that has rows."""
+        version = storage.current(spark, self.store)
+        if version is None:
+            return {}
+        manifest = json.loads(spark.read.text(f"{self.store}/manifest_{version}.json", wholetext=True).first()[0])
+        if manifest["buckets"] != self.buckets:
+            raise ValueError(f"{self.store} has {manifest['buckets']} buckets, not {self.buckets}")
+        return {int(b): place for b, place in manifest["places"].items()}
+
+    def _read(self, spark: SparkSession, places: Iterable[str]) -> DataFrame:
+        folders = [f"{self.store}/{place}" for place in places]
+        return spark.read.schema(CANDIDATE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], CANDIDATE_SCHEMA)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The winning row of each film so far; a store without any batch raises."""
+        if storage.current(spark, self.store) is None:
+            raise FileNotFoundError(f"{self.store} has no batch yet")
+        return self._read(spark, self._places(spark).values())
 
     def current(
         self, spark: SparkSession, at: datetime | None = None, environment: str = spec.DEFAULT_ENVIRONMENT
     ) -> DataFrame:
         """The silver table as of the last completed batch."""
-        winners = survivors(self.log(spark))
-        return finish_silver(winners, at, environment)
-
-    def compact(self, spark: SparkSession) -> str:
-        """Fold all finished batches into one base folder and return its path.
-
-        Run it between batches. A batch that is replayed afterwards is in the base already.
-        The folders that the base covers are left for the owner to remove.
-        """
-        batches = [int(n[6:]) for n in storage.children(spark, self.store) if n.startswith("batch=")]
-        base = f"{self.store}/base-{max(batches)}-{uuid.uuid4().hex}"
-        survivors(self.log(spark)).write.parquet(base)
-        return base
+        return finish_silver(self.rows(spark), at, environment)
 
     def publish(
         self, spark: SparkSession, lake: Lake, at: datetime | None = None, environment: str = spec.DEFAULT_ENVIRONMENT
@@ -109,7 +121,7 @@ def start(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream into the upsert log. With ``available_now`` it processes what
+    """Start the stream into the buckets. With ``available_now`` it processes what
     has arrived and stops; otherwise it runs on ``processing_time`` triggers."""
     writer = source.writeStream.foreachBatch(upsert.write_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -82,6 +82,7 @@ CASES = {
     "merged_film_catalogue": (refresh.merged_film_catalogue, versions_sql.MERGED_FILM_CATALOGUE_SQL),
     "film_source_differences": (silver.film_source_differences, versions_sql.FILM_SOURCE_DIFFERENCES_SQL),
     "ordered_report": (gold.ordered_report, versions_sql.ORDERED_REPORT_SQL),
+    "film_outliers": (gold.film_outliers, versions_sql.FILM_OUTLIERS_SQL),
     "lineitem_flag_coverage": (generic.lineitem_flag_coverage, generic_sql.LINEITEM_FLAG_COVERAGE_SQL),
     "order_line_rank": (generic.order_line_rank, generic_sql.ORDER_LINE_RANK_SQL),
     "part_type_overview": (generic.part_type_overview, generic_sql.PART_TYPE_OVERVIEW_SQL),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import refresh
-from strata.jobs.inputs import film_feed, film_source
+from strata.jobs.inputs import film_feed, film_source, film_versions
 from strata.operators.checks import GateError
 from strata.plans import film as spec
 from strata.plans.feed import bronze_feed
@@ -70,13 +70,13 @@ def test_a_run_that_ends_at_any_point_leaves_a_readable_table(spark, scratch):
     with pytest.raises(FileNotFoundError):  # written, but never published
         lake.read(spark, "silver/numbers")
     lake.write(spark.range(5), "silver/numbers")
-    files = {path: path.stat() for path in Path(lake.location(spark, "silver/numbers")).iterdir()}
+    files = {path: path.stat().st_mtime_ns for path in Path(lake.location(spark, "silver/numbers")).iterdir()}
     reader = lake.read(spark, "silver/numbers")
     staged = lake.stage(reader.limit(2), "silver/numbers")  # a run that stops here
     (Path(lake.path("silver/numbers")) / "0123").mkdir()  # or here, in the middle of its write
     assert lake.read(spark, "silver/numbers").count() == 5
     assert lake.publish(spark, staged) == 2 and lake.read(spark, "silver/numbers").count() == 2
-    assert {path: path.stat() for path in files} == files  # no data was moved or changed
+    assert {path: path.stat().st_mtime_ns for path in files} == files  # no data was moved or changed
     assert reader.count() == 5
     for rows in range(3, 14):
         lake.write(spark.range(rows), "silver/numbers")
@@ -126,6 +126,21 @@ def test_settings_are_checked_before_any_table(spark):
         refresh.publish_bronze(spark.range(3), Lake("/nowhere", "dev"))
 
 
+def test_both_sources_reach_gold(spark, data_root, scratch):
+    lake, tables = Lake(f"{scratch}/lake", "dev"), f"{data_root}/odd"
+    films, feed = film_versions(spark, tables), film_feed(spark, tables)
+    manifest = refresh.refresh_both_sources(spark, films, feed, lake)
+    assert [name for name, _ in manifest] == [
+        spec.BRONZE_FILM, spec.BRONZE_FEED, spec.SILVER_CATALOGUE, *spec.STAR_TABLES, *spec.ANALYTICS_TABLES
+    ]
+    catalogue = lake.read(spark, spec.SILVER_CATALOGUE)
+    assert catalogue.where("source_table = 'film_feed'").count() > 0
+    trusted = catalogue.where("NOT has_quality_issues").count()
+    assert dict(manifest)["gold/star/fact_film"] == dict(manifest)["gold/star/dim_film"] == trusted
+    assert lake.read(spark, spec.BRONZE_FILM).columns == list(spec.SOURCE_COLUMNS)
+    assert refresh.refresh_both_sources(spark, films, feed, lake) == manifest
+
+
 def test_quarantine_beside_silver(spark, data_root, scratch):
     lake = Lake(f"{scratch}/lake", "dev")
     refresh.refresh_everything(spark, film_source(spark, f"{data_root}/sf0.001"), lake)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from strata.jobs import stream
 from strata.jobs.inputs import film_source
 from strata.plans import gold, silver
 from strata.streaming.silver_upsert import SilverUpsert, film_stream, start
+from tests.film_rows import film_rows
 
 SILVER_VALUES = ["film_id", "title", "release_year", "rating", "rental_rate", "length", "has_quality_issues"]
 
@@ -34,8 +37,6 @@ def test_split_stream_equals_batch_and_restart_is_idempotent(spark, data_root, s
     spark.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "1")
 
     # The first two parts arrive, then the stream stops; the third arrives later.
-    from pathlib import Path
-
     staged = f"{scratch}/landing"
     Path(staged).mkdir()
     for p in (0, 1):
@@ -65,10 +66,10 @@ def test_replayed_batch_replaces_its_output(spark, data_root, scratch):
     batch = film_source(spark, f"{data_root}/sf0.001")
     upsert.write_batch(batch, 0)
     upsert.write_batch(batch, 0)
-    assert upsert.log(spark).count() == silver.deduplicated(batch).count()
+    assert upsert.rows(spark).count() == silver.deduplicated(batch).count()
 
 
-def test_a_missing_log_is_an_error(spark, scratch):
+def test_a_missing_table_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="never-written"):
         SilverUpsert(f"{scratch}/never-written").current(spark)
 
@@ -80,16 +81,24 @@ def test_a_folder_of_files_streams_like_one_file(spark, data_root, scratch):
     assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
 
 
-def test_compaction_keeps_the_current_table(spark, data_root, scratch):
-    upsert = SilverUpsert(f"{scratch}/log")
-    source = film_source(spark, f"{data_root}/odd")
-    halves = source.randomSplit([0.5, 0.5], seed=3)
-    upsert.write_batch(halves[0], 0)
-    upsert.write_batch(halves[1], 1)
-    before = upsert.current(spark).select(*SILVER_VALUES)
-    rows = upsert.log(spark).count()
-    upsert.compact(spark)
-    assert upsert.log(spark).count() < rows
-    after = upsert.current(spark).select(*SILVER_VALUES)
-    assert after.count() == before.count()
-    assert after.exceptAll(before).count() == 0
+def test_a_small_batch_leaves_other_buckets_as_they_were(spark, data_root, scratch):
+    upsert, source = SilverUpsert(f"{scratch}/table", buckets=8), film_source(spark, f"{data_root}/odd")
+    upsert.write_batch(source.where("film_id IS NULL OR film_id <> 3"), 0)
+    files = {path: path.stat().st_mtime_ns for path in Path(upsert.store).rglob("*.parquet")}
+    before = set(upsert.rows(spark).inputFiles())
+    film = film_rows(spark, [(3, " A new film", 2001, 1.99, 90, "PG")])
+    upsert.write_batch(film, 1)
+    after = set(upsert.rows(spark).inputFiles())
+    assert len(before) == 8 and len(before - after) == len(after - before) == 1
+    assert {path: path.stat().st_mtime_ns for path in files} == files
+    expected = silver.build_silver(source.where("film_id IS NULL OR film_id <> 3").unionByName(film)).select(*SILVER_VALUES)
+    found = upsert.current(spark).select(*SILVER_VALUES)
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+    with pytest.raises(ValueError, match="8 buckets"):
+        SilverUpsert(upsert.store, buckets=9).rows(spark)
+
+
+def test_a_stream_of_rejected_rows_gives_an_empty_table(spark, scratch):
+    upsert = SilverUpsert(f"{scratch}/table")
+    upsert.write_batch(film_rows(spark, [(0, "x", 2000, 1.0, 60, "PG")]), 0)
+    assert upsert.current(spark).count() == 0
