@@ -52,7 +52,7 @@ class SilverUpsert:
 
     store: str
     source: str | None = None
-    buckets: int = 64
+    buckets: int = 32
     _checked: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def candidates(self, batch: DataFrame) -> DataFrame:
