@@ -135,6 +135,23 @@ def test_spellings_of_licences(spark):
         "AGPLv3": ["agpl-3"],
         "From OSL to Illinois, mit Apache": [],
         "License: EUPL": ["eupl-1.2"],
+        "Licensed under GPLv3": ["gpl-3"],
+        "Licensed under GPLv2": ["gpl-2"],
+        "Licensed under LGPLv2.1": ["lgpl-2.1"],
+        "SPDX-License-Identifier: MPL-2.0": ["mpl-2"],
+        "SPDX-License-Identifier: EPL-2.0": ["epl-2"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3"],
+        "Licensed under the Mozilla Public License v2.0": ["mpl-2"],
+        "Apache License v2.0": ["apache-2"],
+        "Available under GPL": ["gpl"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": ["isc"],
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": ["apache-2"],
+        "TERMS AND CONDITIONS FOR COPYING, DISTRIBUTION AND MODIFICATION": ["gpl-2"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2"],
+        "Direct flights from OSL take under two hours": [],
+        "provided under MIT supervision": [],
     }
     rows = licenses.scan_licenses(spark.createDataFrame([(t, t) for t in texts], "own string, text string")).collect()
     assert {r.own: r.labels for r in rows} == texts
