@@ -25,7 +25,7 @@ from strata.operators import checks
 from strata.plans import film as spec
 from strata.plans import gold, versions
 from strata.plans.feed import bronze_feed, build_feed_silver
-from strata.plans.silver import build_silver, extract, gate_report, rejected_rows, trusted_films
+from strata.plans.silver import build_silver, duplicate_ids, extract, gate_report, rejected_rows, trusted_films
 from strata.session import ensure_checkpoint_dir, shared_dir
 from strata.sources.lake import Lake, Staged
 
@@ -103,6 +103,31 @@ def publish_catalogue(spark: SparkSession, films: DataFrame, feed: DataFrame, la
     return _publish_gated(spark, lake, versions.merged_catalogue(films, feed), spec.SILVER_CATALOGUE)
 
 
+#: The published reports that the film detail mart joins.
+DETAIL_REPORTS = tuple(
+    f"gold/analytics/quality/{name}" for name in ("duplicate_film_ids", "film_rate_changes", "same_title_films", "film_source_differences")
+)
+
+
+def publish_detail(spark: SparkSession, films: DataFrame, feed: DataFrame, lake: Lake, at: datetime | None = None) -> Manifest:
+    """Land and clean both sources, publish the reports on single films and join them to one
+    row for each trusted film. A table that fails stops the run before the mart, which thus
+    never joins one of an earlier run."""
+    at = at or run_timestamp()
+    manifest: Manifest = [(spec.BRONZE_FILM, publish_bronze(films, lake)), (spec.SILVER_FILM, publish_silver(spark, lake, at))]
+    manifest += publish_feed(spark, feed, lake, at)
+    bronze, silver, of_feed = (lake.read(spark, name) for name in (spec.BRONZE_FILM, spec.SILVER_FILM, spec.SILVER_FEED))
+    reports = [duplicate_ids(bronze), versions.rate_changes(films), versions.same_title(silver), versions.silver_differences(silver, of_feed)]
+    segments = "gold/star/dim_length_segment"
+    tables = {segments: gold.dim_length_segment(trusted_films(silver)), **dict(zip(DETAIL_REPORTS, reports, strict=True))}
+    manifest += _publish_all(spark, lake, {path: (lambda df=df, path=path: lake.stage(df, path)) for path, df in tables.items()})
+    mart = versions.film_detail(trusted_films(silver), *(lake.read(spark, path) for path in (segments, *DETAIL_REPORTS)))
+    staged = lake.stage(mart, spec.FILM_DETAIL)
+    known = checks.never("film_id_not_null", F.col("film_id").isNull())
+    checks.require(checks.gate_report(spark.read.parquet(staged.folder), [known, checks.unique("film_id")]), spec.FILM_DETAIL)
+    return [*manifest, (spec.FILM_DETAIL, lake.publish(spark, staged))]
+
+
 def _trusted_and_histogram(spark: SparkSession, lake: Lake, silver: str) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(spark)
     trusted = trusted_films(lake.read(spark, silver)).select(*gold.COLUMNS).persist()
@@ -252,6 +277,13 @@ def merged_film_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read(spark, spec.SILVER_CATALOGUE)
 
 
+def film_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each trusted film with what the reports say of it, as published in a fresh lake."""
+    lake = scratch_lake(spark)
+    publish_detail(spark, film_versions(spark, tables_dir), film_feed(spark, tables_dir), lake)
+    return lake.read(spark, spec.FILM_DETAIL)
+
+
 def refresh_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full run of both film sources to all 23 published tables in a fresh lake."""
     films, feed = film_versions(spark, tables_dir), film_feed(spark, tables_dir)

@@ -128,3 +128,8 @@ def catalogue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def film_source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films on which the database extract and the text feed disagree."""
     return versions.source_differences(film_bronze(spark, tables_dir), film_feed(spark, tables_dir))
+
+
+def feed_price_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines whose rental rate differs from the catalogue's when they were received."""
+    return versions.price_audit(versions.spans(film_versions(spark, tables_dir)), film_feed(spark, tables_dir))

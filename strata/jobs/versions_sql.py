@@ -7,7 +7,7 @@ from strata.jobs.gold_sql import (
     RANKINGS_FILMS_PER_LENGTH_SQL,
     RANKINGS_FILMS_PER_RATING_SQL,
 )
-from strata.jobs.silver_sql import SILVER_CHAIN, SILVER_FILM_SQL
+from strata.jobs.silver_sql import DUPLICATE_FILM_IDS_SQL, SILVER_CHAIN, SILVER_FILM_SQL, TRUSTED_FILMS_SQL
 
 _SURVIVOR = """title ASC NULLS LAST, release_year ASC NULLS LAST, rating ASC NULLS LAST,
              rental_rate ASC NULLS LAST, length ASC NULLS LAST, language_id ASC NULLS LAST"""
@@ -133,3 +133,43 @@ SELECT film_id, measure, title, value, q1 - 3 * (q3 - q1) AS lower_bound, q3 + 3
 FROM measured JOIN bounds USING (measure)
 WHERE value < q1 - 3 * (q3 - q1) OR value > q3 + 3 * (q3 - q1)
 """
+
+
+FEED_PRICE_AUDIT_SQL = f"""{_HISTORY},
+lines AS (
+  SELECT DISTINCT feed_file, line_number, {_int("film_id")} AS film_id, received_at, trim(title, ' ') AS title,
+         {_rate("rental_rate")} AS rental_rate, {_int("length")} AS length
+  FROM film_feed
+)
+SELECT feed_file, line_number, l.film_id, received_at, l.rental_rate AS feed_rental_rate, h.rental_rate AS catalogue_rental_rate
+FROM (SELECT * FROM lines WHERE {_RULES}) AS l JOIN history AS h
+  ON l.film_id = h.film_id AND valid_from <= received_at AND (valid_to IS NULL OR valid_to > received_at)
+WHERE l.rental_rate <> h.rental_rate
+"""
+
+FILM_DETAIL_SQL = f"""WITH {_DATED},
+rates AS (SELECT film_id, count(DISTINCT rental_rate) AS distinct_rates FROM dated WHERE {_RULES} GROUP BY film_id),
+titles AS (
+  SELECT film_id, count(*) OVER (PARTITION BY match_title, release_year) AS films
+  FROM (SELECT *, trim(regexp_replace(upper(title), '[{chr(92)}x09-{chr(92)}x0D ]+', ' ', 'g'), ' ') AS match_title FROM ({SILVER_FILM_SQL}))
+  WHERE match_title <> '' AND release_year IS NOT NULL
+)
+SELECT film_id, title, release_year, rating, rental_rate, length,
+       CASE WHEN length < 50 THEN 'short' WHEN length < 100 THEN 'medium' ELSE 'long' END AS length_segment,
+       coalesce(versions, 1) AS versions, distinct_rates, coalesce(films, 1) AS same_title_films, difference AS source_difference
+FROM ({TRUSTED_FILMS_SQL}) LEFT JOIN ({DUPLICATE_FILM_IDS_SQL}) USING (film_id) LEFT JOIN rates USING (film_id)
+LEFT JOIN titles USING (film_id) LEFT JOIN ({FILM_SOURCE_DIFFERENCES_SQL}) USING (film_id)
+"""
+
+_FIRST = f"""SELECT film_id, title, release_year, {_RATING} AS rating, rental_rate, length FROM (
+    SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY {_SURVIVOR}) AS rn FROM dated WHERE {_RULES}"""
+
+INCREMENTAL_FILM_LOAD_SQL = f"""WITH {_DATED},
+after_load AS ({_FIRST}) WHERE rn = 1),
+before_load AS ({_FIRST} AND changed_at < TIMESTAMP '2026-01-01') WHERE rn = 1)
+SELECT a.film_id, CASE WHEN b.film_id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       a.title, a.release_year, a.rating, a.rental_rate, a.length
+FROM after_load AS a LEFT JOIN before_load AS b ON a.film_id = b.film_id
+WHERE b.film_id IS NULL OR (a.title, a.release_year, a.rating, a.rental_rate, a.length)
+  IS DISTINCT FROM (b.title, b.release_year, b.rating, b.rental_rate, b.length)
+"""

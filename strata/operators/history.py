@@ -39,6 +39,26 @@ def versions(df: DataFrame, key: str, time: str, values: Sequence[str]) -> DataF
     return spans.select(key, *values, F.col(time).alias("valid_from"), F.col("_beside").alias("valid_to"))
 
 
+def in_force_at(df: DataFrame, key: str, time: str, spans: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Add ``in_force`` to rows: a struct of ``values`` of the key's span that is open at ``time``,
+    NULL before its first one.
+
+    ``spans`` come from ``versions``; neither key nor time is NULL. Rows and spans are put in one
+    order and never paired, so a key with many of both costs no more than their sum.
+    """
+    asks = df.select(key, F.col(time).alias("_time"), F.struct(*df.columns).alias("_row"))
+    begins = spans.select(key, F.col("valid_from").alias("_time"), F.struct(*values).alias("_held"))
+    both = begins.unionByName(asks, allowMissingColumns=True).withColumn("_month", F.trunc(F.col("_time").cast("date"), "month"))
+    # A span that begins at a row's own time is open then.
+    so_far = Window.partitionBy(key, "_month").orderBy("_time", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = both.withColumn("_near", F.last("_held", ignorenulls=True).over(so_far)).where("_row IS NOT NULL")
+    begun = F.when(F.col("_held").isNotNull(), F.col("_time"))
+    edges = both.groupBy(key, "_month").agg(F.max_by("_held", begun).alias("_edge"))
+    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select(key, "_month", F.last("_edge", ignorenulls=True).over(earlier).alias("_far"))
+    return within.join(edges, [key, "_month"]).select("_row.*", F.coalesce("_near", "_far").alias("in_force"))
+
+
 def in_force_by_month(spans: DataFrame, counted: Column, means: Sequence[str]) -> DataFrame:
     """For each month from the first ``valid_from`` to the last: how many spans that meet
     ``counted`` are open at its end (``open``), and the mean of each of ``means`` over them.

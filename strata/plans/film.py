@@ -140,6 +140,11 @@ SILVER_FEED = "silver/film_feed"
 SILVER_REJECTED = "silver/film_rejected"
 SILVER_HISTORY = "silver/film_history"
 SILVER_CATALOGUE = "silver/film_catalogue"
+#: Winning source rows in buckets, from which loads of changed rows keep silver current.
+SILVER_WINNERS = "silver/film_winners"
+#: Up to when changed source rows have been loaded.
+LOADED = "bronze/film_loaded"
+FILM_DETAIL = "gold/analytics/marts/film_detail"
 
 STAR_TABLES = (
     "gold/star/dim_film",

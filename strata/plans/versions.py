@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import utc_instant
 from strata.operators.cleanse import conform_domain, dedupe, fill_defaults, flag_issues
-from strata.operators.history import in_force_by_month, versions
+from strata.operators.history import in_force_at, in_force_by_month, versions
+from strata.operators.marts import assemble
 from strata.plans import film as spec
 from strata.plans.feed import build_feed_silver, prepare_feed
 from strata.plans.silver import build_silver, prepared_values, source_prefilter, valid_rows
@@ -61,12 +62,32 @@ def merged_catalogue(films: DataFrame, feed: DataFrame) -> DataFrame:
     return conformed.select("film_id", *VALUES, "source_table", "updated_at", "has_quality_issues", "quality_issue_reason")
 
 
+def price_audit(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Valid feed lines whose rental rate differs from the one in force in ``history`` (see
+    ``spans``) when they were received. Lines of films without a version by then are left out."""
+    lines = valid_rows(prepare_feed(feed, "feed_file", "line_number", "received_at"))
+    lines = lines.select("feed_file", "line_number", "film_id", "received_at", F.col("rental_rate").alias("feed_rental_rate"))
+    lines = lines.dropDuplicates(["feed_file", "line_number"])
+    priced = in_force_at(lines, "film_id", "received_at", history, ["rental_rate"])
+    differing = priced.where(F.col("feed_rental_rate") != F.col("in_force.rental_rate"))
+    return differing.select(
+        "feed_file",
+        "line_number",
+        "film_id",
+        utc_instant("received_at").alias("received_at"),
+        "feed_rental_rate",
+        F.col("in_force.rental_rate").alias("catalogue_rental_rate"),
+    )
+
+
 def source_differences(films: DataFrame, feed: DataFrame) -> DataFrame:
-    """Films that one source's silver table lacks, or whose values differ between the two."""
-    sides = [
-        silver.select("film_id", F.struct(*VALUES).alias(side))
-        for side, silver in {"film": build_silver(films), "feed": build_feed_silver(feed)}.items()
-    ]
+    """Films on which the silver tables of the two sources disagree."""
+    return silver_differences(build_silver(films), build_feed_silver(feed))
+
+
+def silver_differences(film: DataFrame, feed: DataFrame) -> DataFrame:
+    """Films that one of two silver tables lacks, or whose values differ between them."""
+    sides = [silver.select("film_id", F.struct(*VALUES).alias(side)) for side, silver in {"film": film, "feed": feed}.items()]
     both = sides[0].join(sides[1], "film_id", "full")
     missing = F.col("film").isNull() | F.col("feed").isNull()
     differing = [F.when(~F.col(f"film.{c}").eqNullSafe(F.col(f"feed.{c}")), F.lit(c)) for c in VALUES]
@@ -93,10 +114,37 @@ def rate_changes(films: DataFrame) -> DataFrame:
     )
 
 
+#: Parts into which the films of one title are dealt.
+TITLE_PARTS = 32
+
+
 def same_title(silver: DataFrame) -> DataFrame:
-    """Films that share title, apart from case and white space, and release year with others."""
+    """Films that share title, apart from case and white space, and release year with others.
+
+    Films are joined to their title's count in ``TITLE_PARTS`` parts by film id, so a title that
+    very many films share is spread over tasks.
+    """
     spaced = F.regexp_replace(F.upper("title"), r"[\x09-\x0D\x20]+", " ")
     films = silver.select("film_id", "title", "release_year", F.trim(spaced).alias("match_title"))
     films = films.where((F.col("match_title") != "") & F.col("release_year").isNotNull())
     shared = films.groupBy("match_title", "release_year").agg(F.count("*").alias("films")).where("films > 1")
-    return films.join(shared, ["match_title", "release_year"]).select("film_id", "title", "release_year", "match_title", "films")
+    shared = shared.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TITLE_PARTS - 1))))
+    dealt = films.withColumn("part", F.pmod(F.xxhash64("film_id"), F.lit(TITLE_PARTS)).cast("int"))
+    found = dealt.join(shared, ["match_title", "release_year", "part"])
+    return found.select("film_id", "title", "release_year", "match_title", "films")
+
+
+def film_detail(
+    trusted: DataFrame, segments: DataFrame, duplicates: DataFrame, rates: DataFrame, titles: DataFrame, differences: DataFrame
+) -> DataFrame:
+    """One row for each trusted film with its length segment, its numbers of versions, rental
+    rates and films of the same title (1 where the report lacks it), and how the feed differs."""
+    parts = [
+        duplicates.select("film_id", "versions"),
+        rates.select("film_id", "distinct_rates"),
+        titles.select("film_id", F.col("films").alias("same_title_films")),
+        differences.select("film_id", F.col("difference").alias("source_difference")),
+    ]
+    counts = [F.coalesce(c, F.lit(1)).cast("bigint").alias(c) for c in ("versions", "distinct_rates", "same_title_films")]
+    mart = assemble(trusted.select("film_id", *VALUES), parts, "film_id").join(segments, "length", "left")
+    return mart.select("film_id", *VALUES, "length_segment", *counts, "source_difference")

@@ -53,3 +53,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream = store.create(place, False)
     stream.write(bytearray(text.encode()))
     stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's whole text."""
+    store, place = _open(spark, path)
+    stream = store.open(place)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, ShortType, StringType, StructField, StructType
@@ -59,6 +59,10 @@ class SilverUpsert:
         """The batch's rule-passing rows reduced to one candidate per film id."""
         return survivors(valid_rows(prepare(extract(batch))))
 
+    def bucket(self) -> Column:
+        """The number of the bucket that holds a film id."""
+        return F.pmod(F.xxhash64("film_id"), F.lit(self.buckets)).cast("int")
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` sink: merge the batch into the buckets that it touches."""
         spark = batch.sparkSession
@@ -66,13 +70,13 @@ class SilverUpsert:
             new = set(spark.read.schema(spec.SOURCE_SCHEMA).parquet(self.source).inputFiles()) - self._checked
             check_files(spark, new, spec.SOURCE_SCHEMA)
             self._checked.update(new)
-        bucket = F.pmod(F.xxhash64("film_id"), F.lit(self.buckets)).cast("int")
-        arrived, places = self.candidates(batch).persist(), self._places(spark)
+        bucket = self.bucket()
+        arrived, places = self.candidates(batch).persist(), self.places(spark)
         try:
             touched = [row.bucket for row in arrived.select(bucket.alias("bucket")).distinct().collect()]
             version = uuid.uuid4().hex
             if touched:
-                rows = arrived.unionByName(self._read(spark, [places[b] for b in touched if b in places]))
+                rows = arrived.unionByName(self.read(spark, [places[b] for b in touched if b in places]))
                 merged = survivors(rows).withColumn("bucket", bucket).repartition("bucket")
                 merged.write.partitionBy("bucket").parquet(f"{self.store}/{version}")
         finally:
@@ -81,17 +85,18 @@ class SilverUpsert:
         storage.write_text(spark, f"{self.store}/manifest_{version}.json", json.dumps({"buckets": self.buckets, "places": places}))
         storage.make_current(spark, self.store, version)
 
-    def _places(self, spark: SparkSession) -> dict[int, str]:
-        """The folder of each bucket that has rows."""
+    def places(self, spark: SparkSession) -> dict[int, str]:
+        """The folder in ``store`` of each bucket that has rows."""
         version = storage.current(spark, self.store)
         if version is None:
             return {}
-        manifest = json.loads(spark.read.text(f"{self.store}/manifest_{version}.json", wholetext=True).first()[0])
+        manifest = json.loads(storage.read_text(spark, f"{self.store}/manifest_{version}.json"))
         if manifest["buckets"] != self.buckets:
             raise ValueError(f"{self.store} has {manifest['buckets']} buckets, not {self.buckets}")
         return {int(b): place for b, place in manifest["places"].items()}
 
-    def _read(self, spark: SparkSession, places: Iterable[str]) -> DataFrame:
+    def read(self, spark: SparkSession, places: Iterable[str]) -> DataFrame:
+        """The winning rows in some of the ``places``."""
         folders = [f"{self.store}/{place}" for place in places]
         return spark.read.schema(CANDIDATE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], CANDIDATE_SCHEMA)
 
@@ -99,7 +104,7 @@ class SilverUpsert:
         """The winning row of each film so far; a store without any batch raises."""
         if storage.current(spark, self.store) is None:
             raise FileNotFoundError(f"{self.store} has no batch yet")
-        return self._read(spark, self._places(spark).values())
+        return self.read(spark, self.places(spark).values())
 
     def current(
         self, spark: SparkSession, at: datetime | None = None, environment: str = spec.DEFAULT_ENVIRONMENT

@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from strata.jobs import feed, feed_sql, generic, generic_sql, gold, gold_sql, refresh, silver, silver_sql, stream, versions_sql
+from strata.jobs import feed, feed_sql, generic, generic_sql, gold, gold_sql, incremental, refresh, silver, silver_sql, stream, versions_sql
 from tests.conftest import normalized_rows
 
 RUN_TIME_COLUMNS = {"execution_ts", "silver_processed_at"}
@@ -83,6 +83,9 @@ CASES = {
     "film_source_differences": (silver.film_source_differences, versions_sql.FILM_SOURCE_DIFFERENCES_SQL),
     "ordered_report": (gold.ordered_report, versions_sql.ORDERED_REPORT_SQL),
     "film_outliers": (gold.film_outliers, versions_sql.FILM_OUTLIERS_SQL),
+    "feed_price_audit": (silver.feed_price_audit, versions_sql.FEED_PRICE_AUDIT_SQL),
+    "film_detail": (refresh.film_detail, versions_sql.FILM_DETAIL_SQL),
+    "incremental_film_load": (incremental.incremental_film_load, versions_sql.INCREMENTAL_FILM_LOAD_SQL),
     "lineitem_flag_coverage": (generic.lineitem_flag_coverage, generic_sql.LINEITEM_FLAG_COVERAGE_SQL),
     "order_line_rank": (generic.order_line_rank, generic_sql.ORDER_LINE_RANK_SQL),
     "part_type_overview": (generic.part_type_overview, generic_sql.PART_TYPE_OVERVIEW_SQL),
