@@ -1,19 +1,15 @@
 """Near-duplicate texts by SimHash fingerprints that differ in few bits.
 
-Fingerprints are joined in a grid of bit counts. A fingerprint is cut into segments, and
-the number of set bits in each makes it a point; the Manhattan distance of two points is
-never more than the number of differing bits. Of two fingerprints that differ in ``d``
-bits, one of the two halves of their points lies within ``d // 2``. A point is entered under
-itself and under the cells reached by lowering counts by up to ``d // 2`` in total, so two
-such halves meet in the cell of their smaller counts, where one of them has come down by
-at most half of that. Pairs that meet are compared exactly.
+A fingerprint is cut into segments, and the number of set bits in each makes it a point; the
+Manhattan distance of two points is never more than the number of differing bits. So points of
+fingerprints that differ in ``d`` bits agree in all but ``d`` segments at most. The segments are
+dealt into ``d + AGREEING`` blocks, of which ``AGREEING`` then agree, and points are joined in
+the grid of every choice of so many blocks. Pairs that meet are compared exactly.
 """
 
 from __future__ import annotations
 
-import functools
 import itertools
-import operator
 import re
 
 import numpy as np
@@ -27,8 +23,11 @@ from strata.llm.components import components
 from strata.session import ensure_checkpoint_dir
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-#: Bits whose set ones are counted together; a half has 32 bits.
-SEGMENT = 2
+#: Blocks of bit counts in which two fingerprints have to agree to be compared. With more, fewer
+#: pairs are compared, and each fingerprint is entered more often.
+AGREEING = 4
+#: The lower bit of each segment of two bits.
+LOWER = 0x5555555555555555
 
 
 def fingerprint(text: str, shingle: int) -> int:
@@ -53,13 +52,13 @@ def fingerprint(text: str, shingle: int) -> int:
 def fingerprints(df: DataFrame, shingle: int = 3, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add ``name`` (the 64 bits as a long) to the other columns in place of ``text``.
     NULL is an empty text; a column already called ``name`` is replaced."""
-    kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in (name, text)], F.col(text).alias("_text"))
-    out = kept.drop("_text")
+    kept = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in (name, text)], F.col(text))
+    out = kept.drop(text)
 
     def add(batches):
         for batch in batches:
-            found = np.array([fingerprint(value, shingle) for value in texts(batch, "_text")], "<u8").view("<i8")
-            yield with_column(batch.drop_columns(["_text"]), name, pa.array(found))
+            found = np.array([fingerprint(value, shingle) for value in texts(batch, text)], "<u8").view("<i8")
+            yield with_column(batch.drop_columns([text]), name, pa.array(found))
 
     types = [f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema]
     return kept.mapInArrow(add, ", ".join([*types, f"`{name}` long"]))
@@ -69,27 +68,26 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     """Pairs ``a`` < ``b`` of the distinct longs in the only column that differ in at most
     ``distance`` bits."""
     (column,) = prints.columns
-    number, room, reach = 32 // SEGMENT, SEGMENT.bit_length(), distance // 2
-    entered, met = [], []
-    for half in range(2):
-        at = [
-            F.bit_count(F.shiftrightunsigned(column, 32 * half + SEGMENT * i).bitwiseAND(F.lit((1 << SEGMENT) - 1)))
-            for i in range(number)
-        ]
-        point = sum((F.shiftleft(n.cast("long"), room * i) for i, n in enumerate(at)), F.lit(half << 62))
-        for down in range(reach + 1):
-            for steps in itertools.combinations_with_replacement(range(number), down):
-                possible = [at[i] >= steps.count(i) for i in set(steps)]
-                cell = point - F.lit(sum(1 << room * i for i in steps))
-                cell = F.when(functools.reduce(operator.and_, possible), cell) if possible else cell
-                entered.append(cell)
-                if down <= reach // 2:
-                    met.append(cell)
-    left = prints.select(F.col(column).alias("a"), F.explode(F.array_compact(F.array(*entered))).alias("cell"))
-    right = prints.select(F.col(column).alias("b"), F.explode(F.array_compact(F.array(*met))).alias("other"))
-    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, distance)
-    found = left.join(right, [F.col("cell") == F.col("other"), near])
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    higher = F.shiftrightunsigned(column, 1)
+    both, one = (bits.bitwiseAND(F.lit(LOWER)) for bits in (higher.bitwiseAND(F.col(column)), higher.bitwiseXOR(F.col(column))))
+    counts = F.shiftleft(both, 1).bitwiseOR(one)  # the number of set bits of each segment, in its place
+    blocks = np.array_split(np.arange(32), distance + AGREEING)
+    cells = [
+        F.col("counts").bitwiseAND(F.lit(_signed(sum(3 << 2 * int(i) for block in chosen for i in block))))
+        for chosen in itertools.combinations(blocks, AGREEING)
+    ]
+    # Spread first: few tasks may hold all fingerprints, and each becomes many rows.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = prints.repartition(parts, column).select(column, counts.alias("counts"))
+    left = points.select(F.col(column).alias("a"), F.posexplode(F.array(*cells)).alias("choice", "cell"))
+    right = left.withColumnRenamed("a", "b")
+    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
+    return left.join(right, ["choice", "cell"]).where(near).select("a", "b").distinct()
+
+
+def _signed(bits: int) -> int:
+    """64 bits as Spark's long."""
+    return bits - (bits >> 63 << 64)
 
 
 def near_duplicates(df: DataFrame, distance: int = 2, shingle: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
