@@ -1,10 +1,13 @@
 """Fingerprints of texts that tell how few edits lead from one to another.
 
 An order MinHash of a text takes its runs of ``K`` characters, each with the number of equal
-runs before it, and hashes them. The hashes are dealt into ``SLOTS`` slots; a slot keeps its
-``TUPLE`` smallest ones in the order in which they stand in the text, and the hash of that
-tuple is its part of the fingerprint. Equal parts need equal runs in equal order, which edit
+runs before it, and hashes them. For each of its ``PARTS`` parts the hashes are drawn anew; the
+``TUPLE`` runs with the smallest ones are put in the order in which they stand in the text, and
+the hash of that tuple is the part. Equal parts need equal runs in equal order, which edit
 distance asks for and a set of runs does not.
+
+A long text is stood for by the ``SAMPLE`` runs whose first hash is smallest. Similar texts share
+most of these, wherever they stand, so all of a text counts alike.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-K, SLOTS, TUPLE = 5, 64, 2
+K, PARTS, TUPLE, SAMPLE = 5, 64, 2, 512
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
@@ -25,6 +28,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+#: Odd factors that give each part its own order of the hashes.
+_DRAWS = _mix(np.arange(1, PARTS + 1, dtype="<u8") * _A)[:, None] | np.uint64(1)
+
+
 def _runs(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all numbered runs, and where they stand. A shorter text is one run."""
     letters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype("<u8")
@@ -43,35 +50,28 @@ def _runs(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str) -> str:
-    """``SLOTS`` parts of four hexadecimal digits; 0000 for a slot without runs."""
-    parts = np.zeros(SLOTS, "<u8")
+    """``PARTS`` parts of four hexadecimal digits; all are 0000 for an empty text."""
+    parts = np.zeros(PARTS, "<u8")
     if text:
         hashes, places = _runs(text)
-        slots, values = hashes >> np.uint64(58), hashes & np.uint64((1 << 58) - 1)
-        if len(values) > 32 * SLOTS:  # the smallest of each slot are nearly always below this
-            small = values < np.uint64((1 << 58) // len(values) * 16 * SLOTS)
-            if (np.bincount(slots[small].astype("i8"), minlength=SLOTS) >= TUPLE).all():
-                hashes, places, slots = hashes[small], places[small], slots[small]
-        order = np.argsort(hashes)
-        slots, hashes, places = slots[order].astype("i8"), hashes[order], places[order]
-        rank = np.arange(len(slots)) - np.searchsorted(slots, slots)
-        kept = rank < TUPLE
-        slots, hashes, places = slots[kept], hashes[kept], places[kept]
-        order = np.lexsort((places, slots))  # as the text has them
-        slots, hashes = slots[order], hashes[order]
-        rank = np.arange(len(slots)) - np.searchsorted(slots, slots)
-        for i in range(TUPLE):
-            parts[slots[rank == i]] = parts[slots[rank == i]] * _A + hashes[rank == i]
-        used = np.unique(slots)
-        parts[used] = _mix(parts[used]) % np.uint64(65_535) + np.uint64(1)
+        if len(hashes) > SAMPLE:
+            small = np.argpartition(hashes, SAMPLE)[:SAMPLE]
+            hashes, places = hashes[small], places[small]
+        hashes = hashes[np.argsort(places)]
+        drawn, rows, chosen = hashes * _DRAWS, np.arange(PARTS), []
+        for _ in range(min(TUPLE, len(hashes))):
+            chosen.append(drawn.argmin(axis=1))
+            drawn[rows, chosen[-1]] = np.iinfo("u8").max
+        for column in np.sort(chosen, axis=0):  # as the text has them
+            parts = parts * _A + hashes[column]
+        parts = _mix(parts) % np.uint64(65_535) + np.uint64(1)
     return parts.astype(">u2").tobytes().hex()
 
 
 def likeness(one: str, other: str) -> float:
-    """Share of equal parts among the slots that either text fills; 1 for empty texts."""
+    """Share of equal parts; 1 for two empty texts."""
     a, b = (np.frombuffer(bytes.fromhex(x), ">u2") for x in (one, other))
-    filled = (a > 0) | (b > 0)
-    return float((a == b)[filled].mean()) if filled.any() else 1.0
+    return float((a == b).mean())
 
 
 def edit(text: str, other: str) -> str:
