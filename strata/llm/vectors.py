@@ -99,34 +99,35 @@ def _comparing(quantiser: Quantiser, similarity: float):
         rows = rows.sort_values("id", ignore_index=True)
         centre = quantiser.lists[rows["list"].iloc[0]]
         filed, asking = rows[~rows["asks"]], rows[rows["asks"]]
-        nothing = pd.DataFrame({"id": [], "links": [], "other": []}, dtype="i8")
         if not len(filed) or not len(asking):
-            return nothing
-        x, q = np.stack(filed["unit"].to_numpy()), np.stack(asking["unit"].to_numpy())
+            return pd.DataFrame({"id": [], "links": [], "other": []}, dtype="i8")
+        x, q = (_unit(np.stack(side["vector"].to_numpy()).astype("f8")) for side in (filed, asking))
         codes, error = quantiser.encode(x - centre)
-        ids, copies, asked = filed["id"].to_numpy(), filed["copies"].to_numpy(), asking["id"].to_numpy()
+        ids, copies, asked, askers = (side[c].to_numpy() for side in (filed, asking) for c in ("id", "copies"))
         homes = np.array([lists[0] for lists in asking["lists"]])
         asks_back = np.zeros((len(x), len(quantiser.lists)), bool)
         for i, lists in enumerate(filed["lists"]):
             asks_back[i, lists] = True
-        a, b = [], []
+        nodes = np.unique(np.concatenate([asked, ids]))
+        asked_at, filed_at = np.searchsorted(nodes, asked), np.searchsorted(nodes, ids)
+        links, met, label = np.zeros(len(nodes), "i8"), np.zeros(len(nodes), bool), np.arange(len(nodes))
+        # Slice by slice, so that a dense list's links are counted and never kept.
         for i in range(0, len(q), 512):
-            near = quantiser.distances(q[i : i + 512] - centre, codes) <= (reach + error) ** 2
-            one, other = np.nonzero(near)
-            exact = np.einsum("ij,ij->i", q[one + i], x[other]) >= similarity
-            a.append(one[exact] + i)
-            b.append(other[exact])
-        a, b = np.concatenate(a), np.concatenate(b)
-        unequal = asked[a] != ids[b]
-        a, b = a[unequal], b[unequal]
-        if not len(a):
-            return nothing
-        nodes, place = np.unique(np.concatenate([asked[a], ids[b]]), return_inverse=True)
-        other = nodes[joined(place[: len(a)], place[len(a) :], len(nodes))]
-        links = np.bincount(place[: len(a)], copies[b], len(nodes))
-        alone = ~asks_back[b, homes[a]]
-        links += np.bincount(place[len(a) :][alone], asking["copies"].to_numpy()[a[alone]], len(nodes))
-        return pd.DataFrame({"id": nodes, "links": links.astype("i8"), "other": other})
+            some = slice(i, i + 512)
+            near = quantiser.distances(q[some] - centre, codes) <= (reach + error) ** 2
+            seen = np.flatnonzero(near.any(axis=0))
+            linked = near[:, seen] & (q[some] @ x[seen].T >= similarity) & (asked[some, None] != ids[seen])
+            alone = linked & ~asks_back[np.ix_(seen, homes[some])].T
+            here, there = asked_at[some], filed_at[seen]
+            links[here] += linked @ copies[seen]
+            links[there] += askers[some] @ alone
+            met[here] |= linked.any(axis=1)
+            met[there] |= linked.any(axis=0)
+            linked &= label[here][:, None] != label[there]
+            if linked.any():
+                one, other = np.nonzero(linked)
+                label = joined(np.concatenate([here[one], np.arange(len(nodes))]), np.concatenate([there[other], label]), len(nodes))
+        return pd.DataFrame({"id": nodes[met], "links": links[met], "other": nodes[label[met]]})
 
     return compare
 
@@ -139,7 +140,8 @@ def near_duplicates(df: DataFrame, similarity: float = 0.95, key: str = "vec_id"
     non-finite numbers or have another length than most link with nothing.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    values = F.col(vector).cast("array<double>")
+    kind = "float" if df.schema[vector].dataType.simpleString() == "array<float>" else "double"
+    values = F.col(vector).cast(f"array<{kind}>")  # floats stay as they are and take half the room
     limit = F.lit(float("inf"))
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit)) & F.exists(values, lambda x: x != 0)
     rows = df.select(F.col(key).alias("key"), F.when(usable, values).alias("v"))
@@ -160,9 +162,9 @@ def near_duplicates(df: DataFrame, similarity: float = 0.95, key: str = "vec_id"
             if len(batch):
                 unit = _unit(np.stack([np.asarray(v, "f8") for v in batch.column("v").to_pylist()]))
                 lists = nearest(unit, quantiser.lists, max(2, PROBES))
-                yield pa.record_batch({"id": batch.column("id"), "copies": batch.column("copies"), "unit": list(unit), "lists": list(lists)})
+                yield pa.record_batch({"id": batch.column("id"), "copies": batch.column("copies"), "vector": batch.column("v"), "lists": list(lists.astype("i4"))})
 
-    filed = compared.mapInArrow(file, "id long, copies long, unit array<double>, lists array<long>").checkpoint()
+    filed = compared.mapInArrow(file, f"id long, copies long, vector array<{kind}>, lists array<int>").checkpoint()
     # At most LISTS rows each: how many blocks the lists and those who ask need.
     sizes = {r["list"]: r["count"] for r in filed.groupBy(F.col("lists")[0].alias("list")).count().collect()}
     asking = {r["list"]: r["count"] for r in filed.select(F.explode("lists").alias("list")).groupBy("list").count().collect()}
@@ -173,7 +175,7 @@ def near_duplicates(df: DataFrame, similarity: float = 0.95, key: str = "vec_id"
     def deal(lists, own, other, asks):
         """To its own block of a list, once for each block of the other side."""
         known = F.slice("lists", 1, 1) if asks else F.col("lists")
-        one = filed.select("id", "copies", "unit", known.alias("lists"), F.explode(lists).alias("list"))
+        one = filed.select("id", "copies", "vector", known.alias("lists"), F.explode(lists).alias("list"))
         mine = F.pmod(F.xxhash64("id"), F.get(own, F.col("list").cast("int"))).cast("int")
         count = F.get(other, F.col("list").cast("int"))
         theirs = F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -169,6 +170,36 @@ def test_order_minhash_follows_edits():
     assert order_minhash.likeness(order_minhash.fingerprint(""), order_minhash.fingerprint("")) == 1
 
 
+@pytest.mark.parametrize("count", [12, 36, 120, 900, 6000])
+def test_order_counts_in_texts_of_any_length(count):
+    rng = np.random.default_rng(count)
+    text = "".join(rng.choice(list("abcdefghijklmnop"), count))
+    own = order_minhash.fingerprint(text)
+    turned = order_minhash.fingerprint(text[count // 2 :] + text[: count // 2])
+    assert order_minhash.likeness(own, turned) < 0.68  # half of all pairs of runs change places
+    assert order_minhash.likeness(own, order_minhash.fingerprint(text + "q")) > 0.6
+
+
+def test_parts_are_the_smallest_runs_of_the_whole_text():
+    """Against a plain version: texts have equal parts where the same two runs in the same order are smallest."""
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("ab c"), n)) for n in (3, 5, 6, 40, 200, 500)]
+
+    def plain(text):
+        hashes, places = (x.tolist() for x in order_minhash._runs(text))
+        found = []
+        for draw in order_minhash._DRAWS[:, 0].tolist():
+            smallest = sorted(zip(hashes, places, strict=True), key=lambda run: run[0] * draw % 2**64)[:2]
+            found.append(tuple(h for h, _ in sorted(smallest, key=lambda run: run[1])))
+        return found
+
+    texts += [t[:-1] for t in texts] + [t[3:] + t[:3] for t in texts]
+    parts = [(plain(t), order_minhash.fingerprint(t)) for t in texts]
+    for a, x in parts:
+        for b, y in parts:
+            assert np.isclose(np.mean([i == j for i, j in zip(a, b, strict=True)]), order_minhash.likeness(x, y))
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 57])
 def test_neighbours_by_descending_key(spark, count):
     texts = {7 * i - 30: None if i % 9 == 4 else f"é🙂{i} " * (i * i % 50) for i in range(count)}
@@ -237,13 +268,40 @@ def test_near_duplicate_vectors(spark):
     assert vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_links_are_found_where_few_lists_are_probed(spark):
+    rng = np.random.default_rng(12)
+    groups = np.repeat(rng.normal(size=(3000, 24)), 4, axis=0)
+    points = (groups + rng.normal(size=groups.shape) * 0.15).astype("f4")
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    unit = points.astype("f8") / np.linalg.norm(points.astype("f8"), axis=1, keepdims=True)
+    links = np.array([(unit[i : i + 1000] @ unit.T >= 0.95).sum(axis=1) for i in range(0, len(unit), 1000)]).ravel() - 1
+    assert len(points) // vectors.LIST >= 2 * vectors.PROBES and links.sum() > 10_000
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicates(rows).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) >= 0.9 * links.sum()
+
+
+def test_a_dense_list_takes_little_memory():
+    rng = np.random.default_rng(13)
+    points = 1 + rng.normal(size=(5000, 64)) * 0.05
+    own = pd.DataFrame({"id": range(5000), "copies": 1, "vector": list(points), "lists": [np.array([0])] * 5000, "list": 0})
+    rows = pd.concat([own.assign(asks=False), own.assign(asks=True)])
+    quantiser = vectors.Quantiser.fit(points[:500] / np.linalg.norm(points[:500], axis=1, keepdims=True), 1)
+    tracemalloc.start()
+    found = vectors._comparing(quantiser, 0.95)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["links"] == 4999).all() and (found["other"] == 0).all() and len(found) == 5000
+    assert peak < 500e6
+
+
 def test_a_link_counts_for_both_vectors():
     """Vector 1 looks into the list of 2 and 3; of these, only 3 looks into the list of 1."""
     lists, words = np.array([[1.0, 0.0], [0.8, 0.6]]), np.zeros((1, 2))
     compare = vectors._comparing(vectors.Quantiser(lists, (slice(0, 2),), (words,)), 0.9)
     unit = [np.array([1.0, 0.0]), np.array([0.96, 0.28]), np.array([0.96, -0.28])]
     rows = [(1, 5, unit[0], [0], 1, True), (2, 7, unit[1], [1], 1, False), (3, 9, unit[2], [1, 0], 1, False)]
-    found = compare(pd.DataFrame(rows, columns=["id", "copies", "unit", "lists", "list", "asks"]))
+    found = compare(pd.DataFrame(rows, columns=["id", "copies", "vector", "lists", "list", "asks"]))
     assert dict(zip(found["id"], found["links"], strict=True)) == {1: 16, 2: 5, 3: 0}
     assert set(found["other"]) == {1}
 
