@@ -46,3 +46,11 @@ def numbered(df: DataFrame, *used: str) -> DataFrame:
 def named(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
     """Undo ``numbered`` for a frame that had these ``columns``; added ones are dropped."""
     return df.select(*[F.col(c if c in used else f"column_{i}").alias(c) for i, c in enumerate(columns)])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` for a helper column, with more underscores before it if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

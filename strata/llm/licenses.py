@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.columns import free_name
 from strata.llm.license_signatures import HINTS, Signature, signatures
 
 #: Everything but digits, letters and characters beyond ASCII stands between words.
@@ -53,33 +54,34 @@ def scan_licenses(df: DataFrame, rules: Sequence[Signature] | None = None, text:
     NULL and empty texts have no words. Columns with these names are replaced.
     """
     rules = signatures() if rules is None else rules
-    kept = df.drop("n_words", "detections", "labels", "score", "_words").withColumnRenamed(text, "_text")
+    own_text, own_words, own_hinted, own_present, own_rest = (free_name(df, f"_{c}") for c in ("text", "words", "hinted", "present", "rest"))
+    kept = df.withColumnRenamed(text, own_text).drop("n_words", "detections", "labels", "score")
     # Lower-casing beyond ASCII changes no word's borders.
-    spaced = F.concat(F.lit(" "), F.lower(F.coalesce("_text", F.lit(""))), F.lit(" "))
-    kept = kept.withColumn("_words", F.regexp_replace(spaced, BETWEEN_WORDS, " ")).drop("_text")
-    words = F.col("_words")
+    spaced = F.concat(F.lit(" "), F.lower(F.coalesce(own_text, F.lit(""))), F.lit(" "))
+    kept = kept.withColumn(own_words, F.regexp_replace(spaced, BETWEEN_WORDS, " ")).drop(own_text)
+    words = F.col(own_words)
 
     def present(some: Sequence[Signature]) -> Column:
         keywords = F.array(*[F.lit(k) for k in sorted({rule.keyword for rule in some})]).cast("array<string>")
         return F.filter(keywords, lambda k: F.contains(words, k))
 
     tried = F.filter(
-        _array(rules), lambda rule: (F.col("_hinted") | ~rule["hinted"]) & F.array_contains(F.col("_present"), rule["keyword"])
+        _array(rules), lambda rule: (F.col(own_hinted) | ~rule["hinted"]) & F.array_contains(F.col(own_present), rule["keyword"])
     )
     found = F.array_sort(F.flatten(F.transform(tried, lambda rule: _matches(words, rule))))
     hinted = F.lit(False)
     for hint in HINTS:
         hinted |= F.contains(words, F.lit(hint))
     kept = kept.select(
-        *[c for c in kept.columns if c != "_words"],
-        "_words",
-        F.greatest(F.length("_words") - F.length(F.replace(words, F.lit(" "), F.lit(""))) - 1, F.lit(0)).cast("long").alias("n_words"),
-        hinted.alias("_hinted"),
-        F.when(hinted, present(rules)).otherwise(present([rule for rule in rules if not rule.hinted])).alias("_present"),
+        *[c for c in kept.columns if c != own_words],
+        own_words,
+        F.greatest(F.length(own_words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) - 1, F.lit(0)).cast("long").alias("n_words"),
+        hinted.alias(own_hinted),
+        F.when(hinted, present(rules)).otherwise(present([rule for rule in rules if not rule.hinted])).alias(own_present),
     )
     kept = kept.withColumn(
-        "detections", F.when(F.size("_present") > 0, found.cast(_FOUND)).otherwise(F.array().cast(_FOUND))
-    ).drop("_words", "_hinted", "_present")
+        "detections", F.when(F.size(own_present) > 0, found.cast(_FOUND)).otherwise(F.array().cast(_FOUND))
+    ).drop(own_words, own_hinted, own_present)
 
     def resolve(state: Column, one: Column) -> Column:
         """In order of place, a detection that ends no later than an earlier one lies in it."""
@@ -93,6 +95,6 @@ def scan_licenses(df: DataFrame, rules: Sequence[Signature] | None = None, text:
 
     start = F.struct(F.lit(0).alias("back"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     rest = F.aggregate("detections", start, resolve)
-    return kept.withColumn("_rest", rest).select(
-        *kept.columns, F.array_sort("_rest.labels").alias("labels"), F.col("_rest.score").alias("score")
+    return kept.withColumn(own_rest, rest).select(
+        *kept.columns, F.array_sort(F.col(own_rest)["labels"]).alias("labels"), F.col(own_rest)["score"].alias("score")
     )

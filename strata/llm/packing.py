@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.columns import texts
+from strata.llm.columns import free_name, texts
 from strata.llm.words import library_encoder
 from strata.session import ensure_checkpoint_dir
 
@@ -109,8 +109,9 @@ def pack(pieces: DataFrame, capacity: int, group: int = GROUP) -> DataFrame:
     ``offset`` added. Each row is packed once, repeated rows too; columns of these two names
     are replaced. The pieces are checkpointed once, so hand over no more columns than needed."""
     ensure_checkpoint_dir(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
-    rest, placed, level, before, packed = pieces.select("_row", "length"), [], 0, float("inf"), None
+    row = free_name(pieces, "_row")
+    pieces = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()).checkpoint()
+    rest, placed, level, before, packed = pieces.select(F.col(row).alias("_row"), "length"), [], 0, float("inf"), None
     count = rest.count()
     while count:
         groups = -(-count // group)
@@ -132,8 +133,8 @@ def pack(pieces: DataFrame, capacity: int, group: int = GROUP) -> DataFrame:
         count, before = next(((r.pieces, r.sequences) for r in sums if r.again), (0, 0))
         rest, level = packed.where("again").select("_row", "length"), level + 1
     if not placed:
-        return pieces.drop("_row").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
+        return pieces.drop(row).withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
     found = placed[0]
     for more in placed[1:]:
         found = found.unionByName(more)
-    return pieces.join(found.select("_row", "sequence_id", "offset"), "_row").drop("_row")
+    return pieces.join(found.select(F.col("_row").alias(row), "sequence_id", "offset"), row).drop(row)

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 import xxhash
 
-from strata.llm import license_signatures, licenses, order_minhash, quality, simhash, toxicity, vectors, warc
+from strata.llm import license_signatures, licenses, order_minhash, packing, quality, simhash, toxicity, vectors, warc
 from strata.llm.components import components
 from strata.llm.files import new_folder
 
@@ -97,6 +97,17 @@ def test_licenses(spark):
     assert rows[5].labels == ["gpl-3", "mit"] and rows[5].score == 1.0 and rows[1].score == 0.0
 
 
+def test_columns_named_like_helpers_are_kept(spark):
+    docs = spark.createDataFrame([(1, "under the mit license")], "doc_id long, text string")
+    docs = docs.selectExpr("*", "1 AS _text", "2 AS _words", "3 AS _hinted", "4 AS _present", "5 AS _REST", "6 AS _row", "7 AS length")
+    found = licenses.scan_licenses(docs).first()
+    assert (found["_text"], found["_words"], found["_hinted"], found["_present"], found["_REST"], found.labels) == (1, 2, 3, 4, 5, ["mit"])
+    printed = simhash.fingerprints(docs).first()
+    assert printed["_text"] == 1 and printed.fingerprint != 0
+    placed = packing.pack(docs, 10).first()
+    assert placed["_row"] == 6 and placed.offset == 0
+
+
 def spellings(pattern):
     """All texts that a pattern of literals, [..], (?:..|..) and ? matches."""
     group = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|([^()])(\?)", pattern)
