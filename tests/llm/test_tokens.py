@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import functools
+import json
 import os
 from array import array
 
@@ -31,12 +33,17 @@ def table(spark, texts=TEXTS):
     return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
 
 
-def library_ids(path, text):
+@functools.cache
+def library(path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def library_ids(path, text):
+    return library(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_transducer_encodes_as_the_library(spark, folder):
@@ -95,6 +102,44 @@ def test_words_are_encoded_as_in_the_whole_text(folder, name):
         assert found == [library_ids(path, t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_marks_stand_around_it(folder, name):
+    words.library_encoder.cache_clear()
+    encoder = words.library_encoder(os.path.join(folder, name))
+    list(encoder([" ".join(f" word{mark}" for mark in [".", ",", "!", "?", ".\n", ";", ":", "..."])]))
+    assert sum("word" in piece for piece in encoder.known) == 1
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_all_characters_are_encoded_as_by_the_library(folder, name):
+    path = os.path.join(folder, name)
+    every = [chr(i) for i in range(0x20000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{c}b {c} 1{c}{c}.{c}A\u0301{c}\u0323 " for c in every[i : i + 16]) for i in range(0, len(every), 16)]
+    texts += ["ΟΔΟΣ ΣΑΣ. İ.", "I\u0307. H\u0331", "x\x1cy \x85 z"]
+    wrong = [t for t, ids in zip(texts, words.library_encoder(path)(texts), strict=True) if array("I", ids).tolist() != library_ids(path, t)]
+    assert not wrong
+
+
+def test_pieces_asked_for_lately_are_kept():
+    encoded = []
+    pieces = words.Pieces(lambda piece: encoded.append(piece) or piece.encode(), limit=4)
+    for piece in ["a", "b", "c", "a", "d", "e", "a", "f", "g", "a", "b"]:
+        assert pieces[piece] == piece.encode()
+        pieces.forget()
+    assert encoded == ["a", "b", "c", "d", "e", "f", "g", "b"]
+
+
+def test_other_tokenizers_are_encoded_by_whole_words(folder, tmp_path):
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        settings = json.load(file) | {"normalizer": {"type": "NFC"}}
+    path = tmp_path / "other.json"
+    path.write_text(json.dumps(settings), encoding="utf-8")
+    encoder = words.library_encoder(str(path))
+    for _ in range(2):
+        found = [array("I", ids).tolist() for ids in encoder([t or "" for t in TEXTS])]
+        assert found == [library_ids(str(path), t) for t in TEXTS]
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 60_000), min_size=1, max_size=200))
 def test_blocks_come_back(ids):
