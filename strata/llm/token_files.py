@@ -171,7 +171,8 @@ def read_tokens(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFr
 
     # A file's ids start where those of all files before it end. Files are numbered by their
     # first keys in sorted partitions, so that only one sum for each partition meets in one task.
-    index = files.mapInArrow(heads, "path string, first long, last long, n_ids long")
+    # The heads are kept, as sorting looks at its rows twice.
+    index = files.mapInArrow(heads, "path string, first long, last long, n_ids long").checkpoint()
     ordered = index.repartitionByRange("first", "last", "path").withColumn("part", F.spark_partition_id()).checkpoint()
     own = Window.partitionBy("part").orderBy("first", "last", "path").rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

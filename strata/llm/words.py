@@ -29,8 +29,8 @@ MARK = "\0"
 TOGETHER = 500_000
 
 #: Patterns of pieces; L, N and S stand for all letters, numbers and white space up to U+FFFF.
-GPT2_PIECES = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
-CLIP_PIECES = "'s|'t|'re|'ve|'m|'ll|'d|[{L}]+|[{N}]|[^{S}{L}{N}]+"
+GPT2_PIECES = " [{L}]+|[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+CLIP_PIECES = "[{L}]+|'(?:[stmd]|re|ve|ll)|[{N}]|[^{S}{L}{N}]+"
 #: CLIP's settings in a ``tokenizers`` file.
 CLIP_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 CLIP_SPLIT = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -93,7 +93,7 @@ class Pieces(dict):
     """The ids of pieces, each encoded by ``encode`` when it is first asked for. Of about
     ``limit`` pieces, those not asked for lately are forgotten."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 800_000):
         super().__init__()
         self._encode, self._half, self._older = encode, limit // 2, {}
 
@@ -130,11 +130,14 @@ class PieceEncoder:
         letters = set(pre_tokenizers.ByteLevel.alphabet())  # a byte's letter is itself or, in order, one from U+0100 on
         others = iter(sorted(c for c in letters if c > "\xff"))
         table = {i: chr(i) if chr(i) in letters else next(others) for i in range(256)}
-        tokenize = tokenizer.model.tokenize
+        tokenize, space = tokenizer.model.tokenize, table[ord(" ")]
 
         def encode(piece: str) -> bytes:
-            tokens = tokenize(piece.encode().decode("latin-1").translate(table))
-            return array("I", [token.id for token in tokens]).tobytes()
+            if piece.isascii() and piece.isprintable():  # all but the space stand for themselves
+                piece = piece.replace(" ", space)
+            else:
+                piece = piece.encode().decode("latin-1").translate(table)
+            return array("I", [token.id for token in tokenize(piece)]).tobytes()
 
         self.known = Pieces(encode)
 
