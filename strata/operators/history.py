film_history: find versions from one set of sorted rows

Symptom: film_history wrote 178 MB and read 214 MB of shuffle data for a film table of 60 MB.
Evidence: The plan scanned and deduplicated the source twice, moved the compared values twice in each row, and dealt the rows out again to find where each version ends.
Fix: Rows are dealt out once by film and month. One pass finds changes and the next change, and one row for each month carries what other months need to know.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 473 -> 363 s, shuffle 1.81 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.33 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 210 -> 120 MB; at 6 GB of input CPU 1296 -> 938 s, shuffle 10.94 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 1.90 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 448 -> 330 s, shuffle 1.81 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 120 MB.

@@ -12,31 +12,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _beside(df: DataFrame, key: str, time: str, value: Column, earlier: bool) -> DataFrame:
-    """Add ``_beside``, the ``value`` (never NULL) of the key's row before, or else after, each."""
-    edge, direction = (F.max_by, F.asc) if earlier else (F.min_by, F.desc)
-    month = F.trunc(F.col(time).cast("date"), "month")
-    rows = df.withColumn("_month", month).withColumn("_value", value)
-    within = rows.withColumn("_near", F.lag("_value").over(Window.partitionBy(key, "_month").orderBy(direction(time))))
-    edges = rows.groupBy(key, "_month").agg(edge("_value", time).alias("_edge"))
-    months = Window.partitionBy(key).orderBy(direction("_month"))
-    edges = edges.select(key, "_month", F.lag("_edge").over(months).alias("_far"))
-    found = within.join(edges, [key, "_month"]).withColumn("_beside", F.coalesce("_near", "_far"))
-    return found.select(*df.columns, "_beside")
+def _month(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "month")
 
 
 def versions(df: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
     """The rows at which ``values`` change, with the time at which the next version of the
     key begins as ``valid_to`` (NULL for the last) and ``time`` as ``valid_from``.
 
-    ``df`` has one row for each ``key`` and ``time``, neither of them NULL. NULL equals NULL
-    and NaN equals NaN; values that return later begin a new version.
+    ``df`` has one row for each ``key`` and ``time``; rows that lack either are left out. NULL
+    equals NULL and NaN equals NaN; values that return later begin a new version.
     """
-    held = F.struct(*values)
-    changed = _beside(df.select(key, time, *values), key, time, held, earlier=True)
-    changed = changed.where(~held.eqNullSafe(F.col("_beside"))).drop("_beside")
-    spans = _beside(changed, key, time, F.col(time), earlier=False)
-    return spans.select(key, *values, F.col(time).alias("valid_from"), F.col("_beside").alias("valid_to"))
+    rows = df.select(key, time, F.struct(*values).alias("_held"), _month(time).alias("_month"))
+    in_month = Window.partitionBy(key, "_month").orderBy(time)
+    rows = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_before", F.lag("_held").over(in_month))
+    # What stays of a month is its first row and those that differ from the row before.
+    rows = rows.where(~F.col("_held").eqNullSafe(F.col("_before"))).withColumn("_next", F.lead(time).over(in_month))
+
+    months = rows.groupBy(key, "_month").agg(
+        F.min(time).alias("_begun"),
+        F.min("_next").alias("_changed"),
+        F.min_by("_held", time).alias("_first"),
+        F.max_by("_held", F.when(F.col("_before").isNotNull(), F.col(time))).alias("_last"),  # NULL if only one row stays
+    )
+    newest_first = Window.partitionBy(key).orderBy(F.desc("_month"))
+    held_before = F.coalesce(F.lead("_last").over(newest_first), F.lead("_first").over(newest_first))
+    months = months.withColumn("_goes_on", F.col("_first").eqNullSafe(held_before))
+    begins = F.when(F.col("_goes_on"), F.col("_changed")).otherwise(F.col("_begun"))
+    later = F.last(begins, ignorenulls=True).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    months = months.select(key, "_month", "_goes_on", later.alias("_later")).where("_goes_on OR _later IS NOT NULL")
+
+    # A month's first row begins no version if the month before ended with its values.
+    begun = rows.join(months, [key, "_month"], "left").where("_before IS NOT NULL OR _goes_on IS NOT TRUE")
+    return begun.select(key, "_held.*", F.col(time).alias("valid_from"), F.coalesce("_next", "_later").alias("valid_to"))
 
 
 def in_force_at(df: DataFrame, key: str, time: str, spans: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -58,6 +58,15 @@ def test_versions_match_a_walk_through_the_rows(spark):
     assert repr(sorted(found, key=repr)) == repr(plain_versions(rows))  # NaN is no equal of itself
 
 
+def test_versions_last_over_months_without_changes(spark):
+    day = [datetime(2024, m, d) for m in range(1, 8) for d in (1, 20)]
+    rows = [(1, day[0], "a"), (1, day[2], "a"), (1, day[4], "a"), (1, day[5], "b"), (1, day[6], "b"), (1, day[10], "b"), (1, day[12], "a")]
+    rows += [(2, day[1], None), (2, day[3], None), (2, day[4], "a"), (3, day[0], "a"), (3, day[8], "b"), (3, day[9], "a"), (3, day[10], "a")]
+    df = spark.createDataFrame([*rows, (None, day[0], "a"), (1, None, "c"), (4, None, "a")], "k int, at timestamp_ntz, v string")
+    found = [(r.k, r.valid_from, r.v, r.valid_to) for r in versions(df, "k", "at", ["v"]).collect()]
+    assert sorted(found, key=repr) == plain_versions(rows)  # rows without key or time are left out
+
+
 def test_film_history_keeps_values_that_return_and_one_row_for_each_time(spark):
     day = [datetime(2024, 1, 30) + timedelta(days=i) for i in range(6)]
     rows = films(

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from strata.jobs import generic, gold, silver
+from strata.jobs.inputs import film_versions
+from strata.plans import versions
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df) -> str:
+    df.collect()
+    return _plan(df).split("Initial Plan")[0]
+
+
 def test_silver_pushes_filters_and_prunes_columns(spark, data_root):
     plan = _plan(silver.silver_film(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(film_id)" in plan
@@ -35,7 +42,10 @@ def test_rank_broadcasts_only_the_count_levels(spark, data_root):
 
 
 def test_mart_scans_the_source_once(spark, data_root):
-    df = gold.film_overview(spark, f"{data_root}/sf0.001")
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert final.count("FileScan parquet") == 1
+    assert _final_plan(gold.film_overview(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == 1
+
+
+def test_history_scans_the_source_once_and_compares_months_by_a_row_each(spark, data_root):
+    plan = _final_plan(versions.spans(film_versions(spark, f"{data_root}/sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("+- Exchange hashpartitioning") <= 4  # same times, months of a film, films, and what they tell its months
