feed_price_audit: carry prices into a month instead of joining months back

Symptom: feed_price_audit wrote 129 MB and read 179 MB of shuffle data for film and feed tables of 67 MB.
Evidence: The film rows were dealt out twice by film and month, and all spans and lines were grouped by month once more and joined to themselves.
Fix: Of each month only the span that outlasts it is looked at across months, and the price that a month opens with joins the other rows in one sort. Film rows are dealt out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 519 -> 398 s, shuffle 2.13 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 210 -> 235 MB; at 6 GB of input CPU 1444 -> 1084 s, shuffle 12.85 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 1.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 487 -> 463 s, shuffle 2.13 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 210 -> 235 MB.

@@ -49,22 +49,28 @@ def versions(df: DataFrame, key: str, time: str, values: Sequence[str]) -> DataF
 
 def in_force_at(df: DataFrame, key: str, time: str, spans: DataFrame, values: Sequence[str]) -> DataFrame:
     """Add ``in_force`` to rows: a struct of ``values`` of the key's span that is open at ``time``,
-    NULL before its first one.
+    NULL before its first one. Rows that lack key or time are left out.
 
-    ``spans`` come from ``versions``; neither key nor time is NULL. Rows and spans are put in one
-    order and never paired, so a key with many of both costs no more than their sum.
+    ``spans`` come from ``versions``. Rows and spans are put in one order and never paired, so a
+    key with many of both costs no more than their sum.
     """
-    asks = df.select(key, F.col(time).alias("_time"), F.struct(*df.columns).alias("_row"))
-    begins = spans.select(key, F.col("valid_from").alias("_time"), F.struct(*values).alias("_held"))
-    both = begins.unionByName(asks, allowMissingColumns=True).withColumn("_month", F.trunc(F.col("_time").cast("date"), "month"))
-    # A span that begins at a row's own time is open then.
-    so_far = Window.partitionBy(key, "_month").orderBy("_time", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    within = both.withColumn("_near", F.last("_held", ignorenulls=True).over(so_far)).where("_row IS NOT NULL")
-    begun = F.when(F.col("_held").isNotNull(), F.col("_time"))
-    edges = both.groupBy(key, "_month").agg(F.max_by("_held", begun).alias("_edge"))
-    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    edges = edges.select(key, "_month", F.last("_edge", ignorenulls=True).over(earlier).alias("_far"))
-    return within.join(edges, [key, "_month"]).select("_row.*", F.coalesce("_near", "_far").alias("in_force"))
+    asks = df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    asks = asks.select(F.col(key).alias("_key"), _month(time).alias("_month"), F.col(time).alias("_time"), F.struct(*df.columns).alias("_row"))
+    held = F.struct(*values).alias("_held")
+    begins = spans.select(F.col(key).alias("_key"), _month("valid_from").alias("_month"), F.col("valid_from").alias("_time"), held)
+
+    # What is held when a month with rows begins: of each earlier month only the span that outlasts it can be.
+    lasts = F.col("valid_to").isNull() | (_month("valid_to") > _month("valid_from"))
+    lasting = spans.where(lasts).select(F.col(key).alias("_key"), _month("valid_from").alias("_month"), held)
+    months = lasting.unionByName(asks.select("_key", "_month").distinct(), allowMissingColumns=True)
+    earlier = Window.partitionBy("_key").orderBy("_month", F.col("_held").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    opening = months.withColumn("_open", F.last("_held", ignorenulls=True).over(earlier)).where("_held IS NULL AND _open IS NOT NULL")
+    opening = opening.select("_key", "_month", F.col("_open").alias("_held"))
+
+    # It has no time and so comes first in its month. A span that begins at a row's own time is open then.
+    rows = begins.unionByName(opening, allowMissingColumns=True).unionByName(asks, allowMissingColumns=True)
+    so_far = Window.partitionBy("_key", "_month").orderBy("_time", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("in_force", F.last("_held", ignorenulls=True).over(so_far)).where("_row IS NOT NULL").select("_row.*", "in_force")
 
 
 def in_force_by_month(spans: DataFrame, counted: Column, means: Sequence[str]) -> DataFrame:

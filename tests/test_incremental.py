@@ -41,6 +41,16 @@ def test_rows_find_the_span_in_force(spark):
     assert found == plain
 
 
+def test_spans_stay_in_force_over_months_and_end_where_months_begin(spark):
+    month = [datetime(2024, m, 1) for m in range(1, 9)]
+    rows = spark.createDataFrame([(1, month[0], 1), (1, month[1], 2), (1, month[4], None), (2, month[2], 1)], "k int, at timestamp_ntz, v int")
+    asked = [(0, 1, month[0]), (1, 1, month[1]), (2, 1, month[1] - timedelta(seconds=1)), (3, 1, month[3]), (4, 1, month[7]), (5, 2, month[1]), (6, 2, month[6]), (6, 2, month[6])]
+    asks = spark.createDataFrame([*asked, (7, None, month[3]), (8, 1, None)], "id int, k int, asked timestamp_ntz")
+    found = in_force_at(asks, "k", "asked", versions(rows, "k", "at", ["v"]), ["v"])
+    assert sorted((r.id, r.in_force and r.in_force.v) for r in found.where("id != 4").collect()) == [(0, 1), (1, 2), (2, 1), (3, 2), (5, None), (6, 1), (6, 1)]
+    assert [tuple(r.in_force) for r in found.where("id = 4").collect()] == [(None,)]  # a span that holds NULL
+
+
 def test_prices_are_held_against_the_version_of_their_time(spark):
     extract = films(spark, (1, "A", 2000, "1.00", DAY[1]), (1, "A", 2000, "2.00", DAY[3]), (2, "Z", 1800, "0.00", DAY[0]))
     feed = lines(

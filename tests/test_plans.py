@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from strata.jobs import generic, gold, silver
-from strata.jobs.inputs import film_versions
+from strata.jobs.inputs import film_feed, film_versions
 from strata.plans import versions
 
 
@@ -49,3 +49,10 @@ def test_history_scans_the_source_once_and_compares_months_by_a_row_each(spark,
     plan = _final_plan(versions.spans(film_versions(spark, f"{data_root}/sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert plan.count("+- Exchange hashpartitioning") <= 4  # same times, months of a film, films, and what they tell its months
+
+
+def test_price_audit_deals_out_the_history_once(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    plan = _final_plan(versions.price_audit(versions.spans(film_versions(spark, tables)), film_feed(spark, tables)))
+    dealt = [line for line in plan.splitlines() if "+- Exchange hashpartitioning(film_id#" in line and "_month#" in line]
+    assert len(dealt) <= 2  # its rows, and what films tell their months
