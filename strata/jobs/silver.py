catalogue_by_month: keep only the summed columns of the history

Symptom: catalogue_by_month wrote 175 MB and read 212 MB of shuffle data for a film table of 65 MB, and used 203 MB of disk.
Evidence: Nearly all of the shuffle was the film history, which is now found from one set of sorted rows; that alone brought it to 75 MB written and 98 MB read, and disk to 100 MB. Titles and ratings were still kept in the checkpoint that the monthly sums read.
Fix: The history is built in full as before, and the checkpoint holds only its times and the values that are summed up or tested.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 437 -> 368 s, shuffle 1.79 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 210 -> 120 MB; at 6 GB of input CPU 1195 -> 685 s, shuffle 10.79 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.91 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 393 -> 314 s, shuffle 1.79 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 210 -> 120 MB.

@@ -122,7 +122,8 @@ def bronze_film_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalogue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trusted films in force at each month's end, with their mean rental rate and length."""
     ensure_checkpoint_dir(spark)
-    return versions.by_month(versions.spans(film_versions(spark, tables_dir)).checkpoint())
+    history = versions.spans(film_versions(spark, tables_dir))
+    return versions.by_month(history.drop("film_id", "title", "rating").checkpoint())
 
 
 def film_source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:

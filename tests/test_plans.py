@@ -56,3 +56,8 @@ def test_price_audit_deals_out_the_history_once(spark, data_root):
     plan = _final_plan(versions.price_audit(versions.spans(film_versions(spark, tables)), film_feed(spark, tables)))
     dealt = [line for line in plan.splitlines() if "+- Exchange hashpartitioning(film_id#" in line and "_month#" in line]
     assert len(dealt) <= 2  # its rows, and what films tell their months
+
+
+def test_monthly_series_keeps_only_what_it_sums_up(spark, data_root):
+    plan = _plan(silver.catalogue_by_month(spark, f"{data_root}/sf0.001"))
+    assert "rental_rate#" in plan and "title#" not in plan
